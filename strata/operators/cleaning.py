@@ -70,3 +70,44 @@ def dedupe_by_key(df: DataFrame, key: str, ordering: Sequence[Column]) -> DataFr
 def distinct_values(df: DataFrame, column: str, count_name: str = "row_count") -> DataFrame:
     """Each distinct value of ``column`` (NULL is one value) with its row count."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def _ordering_key(columns: Sequence[str], key: str, recency: str | None) -> Column:
+    """A struct whose ascending order is the survivor ordering: latest
+    ``recency`` first, then each other column ascending with NULLs last."""
+    fields: list[Column] = []
+    if recency is not None:
+        fields.append(F.coalesce(-F.unix_micros(F.col(recency)), F.lit(2**62)).alias("__r"))
+    for i, c in enumerate(x for x in columns if x not in (key, recency)):
+        fields.append(F.col(c).isNull().alias(f"__z{i}"))
+        fields.append(F.col(c).alias(f"__v{i}"))
+    return F.struct(*fields)
+
+
+def non_survivors(
+    candidates: DataFrame,
+    standardized: dict[str, Column],
+    key: str,
+    recency: str | None = None,
+) -> DataFrame:
+    """Rows of ``candidates`` that lose the per-key survivor choice, with
+    their original values.
+
+    ``standardized`` maps column names to the expressions the survivor
+    ordering compares (the values after cleaning).  Every row gets a row id;
+    the survivor of each key is found by a min-aggregate over
+    (ordering struct, row id), which Spark combines map-side, so a key with
+    millions of copies never gathers in one task; the losers are the rows
+    whose id is not a survivor id (an anti join on the unique id, free of
+    key skew).
+    """
+    rid = "__rid"
+    with_id = candidates.withColumn(rid, F.monotonically_increasing_id())
+    ordered = with_id.select(
+        F.col(key), F.col(rid), *[expr.alias(name) for name, expr in standardized.items()]
+    )
+    order_struct = _ordering_key(list(standardized), key, recency)
+    winners = ordered.groupBy(key).agg(
+        F.min(F.struct(order_struct.alias("o"), F.col(rid).alias("id"))).alias("__w")
+    ).select(F.col("__w.id").alias(rid))
+    return with_id.join(winners, rid, "left_anti").drop(rid)

@@ -14,8 +14,12 @@ from strata.operators.cleaning import distinct_values
 from strata.operators.ordering import add_positions
 from strata.operators.quality import offending_values, quality_report, rules_from_table, with_first_failure
 from strata.operators.summary import revenue_ordering
+from strata.functions import strict_date
+from strata.operators import profiling
 from strata.plans import orders as preset
+from strata.plans import reports
 from strata.sources.tables import read_table
+from strata.workspace import run_folder
 
 ORDER_RECORDS = "order_records"
 
@@ -100,3 +104,89 @@ def rule_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select(
         "rule_id", "rule_set", "position", "check_name", "column_name", "observed", "passed", "first_failure"
     )
+
+
+def _priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return preset.price_orders(preset.clean_orders(_records(spark, tables_dir)))
+
+
+def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed net revenue and order count per order month and country."""
+    return reports.monthly_revenue_by_country(_priced(spark, tables_dir))
+
+
+def top_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-revenue products of each country."""
+    return reports.top_products_per_country(preset.gold_summary(_priced(spark, tables_dir)))
+
+
+def customer_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders, revenue and first and last order date per customer."""
+    return reports.customer_revenue_summary(_priced(spark, tables_dir))
+
+
+def discount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross, discount and net sums per raw category and status."""
+    return reports.discount_by_category(_priced(spark, tables_dir))
+
+
+def country_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per country with one column per allowed status."""
+    return reports.country_status_matrix(_priced(spark, tables_dir))
+
+
+def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed net revenue per country and category, per country and overall."""
+    return reports.revenue_rollup(_priced(spark, tables_dir))
+
+
+def hot_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids holding at least 1% of the raw records."""
+    return profiling.hot_keys(_records(spark, tables_dir), "customer_id", 0.01)
+
+
+def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers of completed orders per country."""
+    return reports.approx_distinct_customers(_priced(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of completed net revenue per country."""
+    return reports.approx_order_value_quantiles(_priced(spark, tables_dir))
+
+
+def approx_unique_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated unique-key surplus of order_id on the raw records."""
+    return profiling.approx_key_surplus(_records(spark, tables_dir), "order_id")
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, NaN and blank counts per raw column."""
+    return profiling.column_null_profile(_records(spark, tables_dir)).drop("ordinal")
+
+
+def duplicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders delivered more than once, and whether their copies conflict."""
+    return profiling.repeated_keys(
+        _records(spark, tables_dir), "order_id", list(preset.ORDER_COLUMNS), "status"
+    )
+
+
+def batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, distinct orders, re-sends and unparseable dates per drop day."""
+    bad = F.col("order_date").isNotNull() & strict_date(F.col("order_date")).isNull()
+    return profiling.batch_profile(_records(spark, tables_dir), "batch_date", "order_id", bad)
+
+
+def arrival_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per whole-day lag between order date and drop day."""
+    return reports.arrival_lag_histogram(_records(spark, tables_dir))
+
+
+def rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records the cleaning step drops, with the reason, kept in a
+    quarantine folder and read back."""
+    folder = run_folder(spark, "rejected-orders")
+    path = f"{folder}/quarantine"
+    reports.rejected_records(_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

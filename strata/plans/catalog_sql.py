@@ -196,3 +196,102 @@ SELECT rule_id, rule_set, position, check_name, column_name, observed, passed,
        coalesce(NOT passed AND position = min(CASE WHEN NOT passed THEN position END)
                 OVER (PARTITION BY rule_set), false) AS first_failure
 FROM judged"""
+
+MONTHLY_REVENUE_BY_COUNTRY_SQL = f"""WITH {PRICED_CTE}
+SELECT strftime(order_date, '%Y-%m') AS order_month, country,
+       CAST(sum(CAST(net_revenue * 100 AS BIGINT)) AS DOUBLE) / 100 AS total_revenue,
+       count(*) AS order_count
+FROM priced WHERE status = 'COMPLETED' AND order_date IS NOT NULL
+GROUP BY 1, 2"""
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = f"""WITH {PRICED_CTE}, {GOLD_FROM_PRICED}
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY total_revenue DESC,
+         product ASC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank
+  FROM gold WHERE total_revenue IS NOT NULL) WHERE rank <= 5"""
+
+CUSTOMER_REVENUE_SUMMARY_SQL = f"""WITH {PRICED_CTE}
+SELECT customer_id, count(*) AS order_count,
+       CAST(sum(CAST(net_revenue * 100 AS BIGINT)) AS DOUBLE) / 100 AS total_revenue,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM priced WHERE status = 'COMPLETED' GROUP BY customer_id"""
+
+DISCOUNT_BY_CATEGORY_SQL = f"""WITH {PRICED_CTE}
+SELECT category, status, count(*) AS row_count,
+       CAST(sum(total_revenue) AS DOUBLE) AS gross_revenue, CAST(sum(discount) AS DOUBLE) AS discount,
+       CAST(sum(net_revenue) AS DOUBLE) AS net_revenue
+FROM priced GROUP BY category, status"""
+
+COUNTRY_STATUS_MATRIX_SQL = f"""WITH {PRICED_CTE}
+SELECT country, count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+       count(*) FILTER (WHERE status = 'PENDING') AS pending,
+       count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled
+FROM priced GROUP BY country"""
+
+REVENUE_ROLLUP_SQL = f"""WITH {PRICED_CTE},
+c AS (SELECT country, category, CAST(net_revenue * 100 AS BIGINT) AS cents FROM priced WHERE status = 'COMPLETED')
+SELECT 'country_category' AS level, country, category, CAST(sum(cents) AS DOUBLE) / 100 AS total_revenue,
+       count(*) AS order_count FROM c GROUP BY country, category
+UNION ALL
+SELECT 'country', country, NULL, CAST(sum(cents) AS DOUBLE) / 100, count(*) FROM c GROUP BY country
+UNION ALL
+SELECT 'total', NULL, NULL, CAST(sum(cents) AS DOUBLE) / 100, count(*) FROM c"""
+
+HOT_CUSTOMERS_SQL = """
+WITH c AS (SELECT customer_id, count(*) AS row_count FROM order_records WHERE customer_id IS NOT NULL
+           GROUP BY customer_id),
+t AS (SELECT count(*) AS n FROM order_records WHERE customer_id IS NOT NULL)
+SELECT customer_id, row_count, row_count / n AS share FROM c, t WHERE row_count >= 0.01 * n"""
+
+COLUMN_NULL_PROFILE_SQL = """
+SELECT 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_count, 0 AS nan_count, 0 AS blank_count FROM order_records
+UNION ALL SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), 0, 0 FROM order_records
+UNION ALL SELECT 'product', count(*) FILTER (WHERE product IS NULL), 0, count(*) FILTER (WHERE trim(product, ' ') = '') FROM order_records
+UNION ALL SELECT 'category', count(*) FILTER (WHERE category IS NULL), 0, count(*) FILTER (WHERE trim(category, ' ') = '') FROM order_records
+UNION ALL SELECT 'quantity', count(*) FILTER (WHERE quantity IS NULL), 0, 0 FROM order_records
+UNION ALL SELECT 'unit_price', count(*) FILTER (WHERE unit_price IS NULL), count(*) FILTER (WHERE isnan(unit_price)), 0 FROM order_records
+UNION ALL SELECT 'order_date', count(*) FILTER (WHERE order_date IS NULL), 0, count(*) FILTER (WHERE trim(order_date, ' ') = '') FROM order_records
+UNION ALL SELECT 'country', count(*) FILTER (WHERE country IS NULL), 0, count(*) FILTER (WHERE trim(country, ' ') = '') FROM order_records
+UNION ALL SELECT 'status', count(*) FILTER (WHERE status IS NULL), 0, count(*) FILTER (WHERE trim(status, ' ') = '') FROM order_records
+UNION ALL SELECT 'batch_date', count(*) FILTER (WHERE batch_date IS NULL), 0, 0 FROM order_records
+UNION ALL SELECT 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL), 0, 0 FROM order_records"""
+
+DUPLICATE_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_records WHERE order_id IS NOT NULL),
+n AS (SELECT order_id, count(*) AS row_count FROM order_records WHERE order_id IS NOT NULL GROUP BY order_id),
+v AS (SELECT order_id, count(*) AS distinct_rows, count(DISTINCT status) AS status_values FROM d GROUP BY order_id),
+o AS (SELECT order_id, count(*) AS variants FROM (SELECT DISTINCT order_id, customer_id, product, category,
+        quantity, unit_price, order_date, country, status FROM d) GROUP BY order_id)
+SELECT n.order_id, n.row_count, v.distinct_rows, v.status_values, o.variants > 1 AS conflicting
+FROM n JOIN v USING (order_id) JOIN o USING (order_id) WHERE n.row_count > 1"""
+
+BATCH_PROFILE_SQL = f"""
+WITH r AS (SELECT *, min(batch_date) OVER (PARTITION BY order_id) AS first_batch FROM order_records)
+SELECT batch_date, count(*) AS row_count, count(DISTINCT order_id) AS distinct_orders,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND batch_date > first_batch) AS resent_rows,
+       count(*) FILTER (WHERE order_date IS NOT NULL AND ({_DATE.format(c='order_date')}) IS NULL) AS bad_dates
+FROM r GROUP BY batch_date"""
+
+ARRIVAL_LAG_HISTOGRAM_SQL = f"""
+SELECT CAST(batch_date - d AS INTEGER) AS lag_days, count(*) AS row_count
+FROM (SELECT batch_date, {_DATE.format(c='order_date')} AS d FROM order_records) WHERE d IS NOT NULL
+GROUP BY 1"""
+
+REJECTED_ORDERS_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN order_id IS NULL OR customer_id IS NULL OR product IS NULL THEN 'missing_required'
+                 WHEN status IS NULL OR status NOT IN ('Completed', 'Pending', 'Cancelled')
+                   THEN 'status_not_allowed' END AS reason
+  FROM order_records
+),
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC,
+      customer_id ASC NULLS LAST, {_STD.format(c='product')} ASC NULLS LAST, category ASC NULLS LAST,
+      quantity ASC NULLS LAST, unit_price ASC NULLS LAST, {_DATE.format(c='order_date')} ASC NULLS LAST,
+      {_STD.format(c='country')} ASC NULLS LAST, {_STD.format(c='status')} ASC NULLS LAST,
+      batch_date ASC NULLS LAST) AS rn
+  FROM t WHERE reason IS NULL
+)
+SELECT * FROM t WHERE reason IS NOT NULL
+UNION ALL
+SELECT * EXCLUDE (rn, reason), 'duplicate' AS reason FROM c WHERE rn > 1"""
