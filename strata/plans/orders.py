@@ -142,9 +142,9 @@ def gold_summary(silver: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFr
     return revenue_summary(completed_orders(silver, rules))
 
 
-def completed_guard_rule(rules: OrderRules = DEFAULT_RULES) -> Rule:
+def completed_guard_rule(rules: OrderRules = DEFAULT_RULES, position: int = 1) -> Rule:
     """At least one row must be completed before Gold is built."""
-    return Rule(1, "any_match", "status", accepted_values=(rules.completed_status,), rule_set="gold_guard")
+    return Rule(position, "any_match", "status", accepted_values=(rules.completed_status,), rule_set="gold_guard")
 
 
 def guarded_gold_summary(silver: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
