@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.pricing import money_as_double
 from strata.operators.quality import enforce, quality_report
@@ -29,6 +30,10 @@ from strata.sources.layers import read_layer, write_layer
 
 log = logging.getLogger(__name__)
 
+# Partition folders cannot tell country '' from NULL, so Gold data files
+# also carry the exact country under this name.
+GOLD_COUNTRY_COPY = "country_value"
+
 
 @dataclass(frozen=True)
 class LayerPaths:
@@ -82,16 +87,30 @@ def read_silver(spark: SparkSession, silver: str) -> DataFrame:
 
 def read_gold(spark: SparkSession, gold: str) -> DataFrame:
     """Gold with its declared schema and column order (the partition column
-    ``country`` is moved back to the front)."""
+    ``country`` is moved back to the front).  Country '' reads back as NULL,
+    since both are stored in the same folder."""
     return read_layer(spark, gold, GOLD_SCHEMA)
 
 
+def read_gold_exact(spark: SparkSession, gold: str) -> DataFrame:
+    """Gold with each row's exact country, '' and NULL told apart, taken
+    from the ``country_value`` copy its data files carry."""
+    schema = T.StructType(GOLD_SCHEMA.fields + [T.StructField(GOLD_COUNTRY_COPY, T.StringType())])
+    df = read_layer(spark, gold, schema)
+    return df.select(F.col(GOLD_COUNTRY_COPY).alias("country"), *GOLD_SCHEMA.fieldNames()[1:])
+
+
+def gold_files(gold_df: DataFrame) -> DataFrame:
+    """Gold rows as stored: clustered by country, with the country copy."""
+    return gold_df.withColumn(GOLD_COUNTRY_COPY, F.col("country")).repartition("country")
+
+
 def publish(spark: SparkSession, silver: str, gold: str, rules: OrderRules = DEFAULT_RULES) -> int:
     """Stored Silver to Gold, one folder per country, replacing Gold whole.
 
     No guard: with no completed order Gold becomes an empty layer."""
     gold_df = preset.gold_summary(read_silver(spark, silver), rules)
-    n = write_layer(gold_df.repartition("country"), gold, ["country"])
+    n = write_layer(gold_files(gold_df), gold, ["country"])
     log.info("gold: %d summary rows written to %s", n, gold)
     return n
 

@@ -11,12 +11,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.changes import current_state, latest_changes
 from strata.operators.quality import QualityCheckError
-from strata.plans import jobs
+from strata.plans import incremental, jobs
 from strata.plans import orders as preset
 from strata.plans.orders import GOLD_SCHEMA, RAW_ORDER_SCHEMA
 from strata.sources import csv_files
-from strata.sources.layers import read_layer, write_layer
+from strata.sources.layers import VersionedLayer, path_exists, read_layer, write_layer
 from strata.sources.tables import read_table
 from strata.workspace import run_folder
 
@@ -123,10 +124,9 @@ def _gold_after(spark: SparkSession, paths: jobs.LayerPaths, run) -> DataFrame:
         return run()
     except QualityCheckError as err:
         log.error("run stopped: %s", err)
-        try:
+        if path_exists(spark, f"{paths.gold}/_SUCCESS"):
             return jobs.read_gold(spark, paths.gold)
-        except Exception:
-            return spark.createDataFrame([], GOLD_SCHEMA)
+        return spark.createDataFrame([], GOLD_SCHEMA)
 
 
 def orders_gated_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,3 +144,68 @@ def orders_staged_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = land_csv_drops(spark, tables_dir, folder)
     paths = jobs.LayerPaths.under(folder)
     return _gold_after(spark, paths, lambda: jobs.staged_run(spark, landing, paths))
+
+
+def _history_steps(records: DataFrame) -> list:
+    return incremental.drop_groups(records, step="quarter")
+
+
+def silver_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the drops into stored Silver one step at a time, in ascending
+    drop order, then merge the last step again (a replay changes nothing).
+    Returns the final Silver."""
+    records = _records(spark, tables_dir)
+    silver = VersionedLayer(spark, f"{run_folder(spark, 'silver-merge')}/silver")
+    groups = _history_steps(records)
+    for group in groups + groups[-1:]:
+        incremental.merge_drop(spark, records.where(F.col("batch_date").isin(group)), silver)
+    return silver.read()
+
+
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build Silver and Gold from every drop before the last drop day, then
+    merge the last day and rewrite only the Gold folders it touches."""
+    records = _records(spark, tables_dir)
+    root = run_folder(spark, "gold-refresh")
+    last = records.agg(F.max("batch_date")).first()[0]
+    silver = VersionedLayer(spark, f"{root}/silver")
+    gold = f"{root}/gold"
+    incremental.merge_drop(spark, records.where(F.col("batch_date") < F.lit(last)), silver)
+    incremental.publish_full(spark, silver.read(), gold)
+    incremental.merge_and_refresh(
+        spark, records.where(F.col("batch_date") == F.lit(last)), silver, gold, f"{root}/scratch"
+    )
+    return jobs.read_gold_exact(spark, gold)
+
+
+def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the whole history step by step into Silver and Gold, stopping
+    once part-way and resuming from the recorded progress."""
+    records = _records(spark, tables_dir)
+    root = run_folder(spark, "backfill")
+    steps = len(_history_steps(records))  # one step per quarter of drop days
+    incremental.backfill(spark, records, root, stop_after=max(1, steps // 2))
+    gold = incremental.backfill(spark, records, root)
+    return jobs.read_gold_exact(spark, gold)
+
+
+CHANGE_COLUMNS = (
+    "order_id", "customer_id", "product", "category", "quantity", "unit_price",
+    "order_date", "country", "status", "change_id", "changed_at",
+)
+
+
+def apply_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every order from the change feed, kept as a state
+    table of latest events merged by order_id."""
+    changes = read_table(spark, tables_dir, "order_changes")
+    state = VersionedLayer(spark, f"{run_folder(spark, 'order-state')}/state")
+    state.commit(latest_changes(changes, "order_id", state.read()))
+    return current_state(state.read(), CHANGE_COLUMNS)
+
+
+def gold_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold over the change feed's current order state (no guard)."""
+    orders = apply_order_changes(spark, tables_dir)
+    cleaned = preset.filter_orders(orders.drop("change_id", "changed_at"))
+    return preset.gold_summary(preset.price_orders(cleaned))
