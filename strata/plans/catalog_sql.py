@@ -295,3 +295,66 @@ c AS (
 SELECT * FROM t WHERE reason IS NOT NULL
 UNION ALL
 SELECT * EXCLUDE (rn, reason), 'duplicate' AS reason FROM c WHERE rn > 1"""
+
+# Queries that write and read layers return what their SQL here computes
+# without the round trip.
+RECORDS_TO_BRONZE_SQL = "SELECT * FROM order_records"
+
+GOLD_LAYER_READ_SQL = f"""WITH {PRICED_CTE}, {GOLD_FROM_PRICED}
+SELECT nullif(country, '') AS country, product, category, total_revenue, units_sold, order_count,
+       avg_order_value FROM gold"""
+
+GOLD_PRUNED_READ_SQL = f"""WITH {PRICED_CTE}, {GOLD_FROM_PRICED}
+SELECT * FROM gold WHERE country = 'INDIA'"""
+
+GOLD_FOLDER_COUNTS_SQL = f"""WITH {PRICED_CTE}, {GOLD_FROM_PRICED}
+SELECT nullif(country, '') AS country, count(*) AS row_count FROM gold GROUP BY 1"""
+
+STORED_SILVER_CHECKS_SQL = f"""WITH {PRICED_CTE},
+m AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE order_id IS NULL) AS n_oid,
+         count(*) FILTER (WHERE product IS NULL) AS n_prod,
+         count(*) FILTER (WHERE status IS NULL) AS n_status,
+         count(*) FILTER (WHERE net_revenue < 0) AS neg
+  FROM priced
+), r AS (
+  SELECT 1 AS position, 'min_rows' AS check_name, NULL AS column_name, n AS observed, 100 AS threshold FROM m
+  UNION ALL SELECT 2, 'not_null', 'order_id', n_oid, NULL FROM m
+  UNION ALL SELECT 3, 'not_null', 'product', n_prod, NULL FROM m
+  UNION ALL SELECT 4, 'not_null', 'status', n_status, NULL FROM m
+  UNION ALL SELECT 5, 'non_negative', 'net_revenue', neg, NULL FROM m
+)
+SELECT position, check_name, column_name, observed, threshold,
+       CASE WHEN check_name = 'min_rows' THEN observed >= threshold ELSE observed = 0 END AS passed
+FROM r"""
+
+CURRENT_ORDER_STATE_CTE = """
+current_state AS (
+  SELECT order_id, customer_id, product, category, quantity, unit_price, order_date, country, status,
+         change_id, changed_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) AS rn
+        FROM order_changes)
+  WHERE rn = 1 AND op <> 'delete'
+)"""
+
+APPLY_ORDER_CHANGES_SQL = f"WITH {CURRENT_ORDER_STATE_CTE} SELECT * FROM current_state"
+
+GOLD_FROM_CHANGES_SQL = f"""WITH {CURRENT_ORDER_STATE_CTE},
+priced_src AS (
+  SELECT order_id, customer_id, {_STD.format(c='product')} AS product, category, quantity, unit_price,
+         {_DATE.format(c='order_date')} AS order_date, {_STD.format(c='country')} AS country,
+         {_STD.format(c='status')} AS status
+  FROM current_state
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product IS NOT NULL
+    AND status IN ('Completed', 'Pending', 'Cancelled')
+),
+priced AS (
+  SELECT *, CAST(round(t - d, 2) AS DECIMAL(18,2)) AS net_revenue FROM (
+    SELECT *, CASE WHEN category = 'Electronics' THEN t * 0.10 ELSE 0 END AS d FROM (
+      SELECT *, CAST(quantity AS DECIMAL(10,0))
+                * CAST(CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS DECIMAL(18,4)) AS t
+      FROM priced_src))
+),
+{GOLD_FROM_PRICED}
+SELECT * FROM gold"""

@@ -157,3 +157,15 @@ def staged_run(spark: SparkSession, source: str, paths: LayerPaths, rules: Order
     check_stored_silver(spark, paths.silver, rules)
     publish(spark, paths.silver, paths.gold, rules)
     return read_gold(spark, paths.gold)
+
+
+def ingest_drops(records: DataFrame, bronze: str, batch: str = "batch_date") -> int:
+    """Append drops to a Bronze layer partitioned by drop day.
+
+    Only the days present in ``records`` are replaced (dynamic overwrite),
+    so re-ingesting a day replaces that day and leaves the others alone."""
+    from strata.sources.layers import write_partitions
+
+    n = write_partitions(records, bronze, [batch])
+    log.info("bronze: %d rows ingested into the day folders of %s", n, bronze)
+    return n
