@@ -61,10 +61,10 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish stored Silver as partitioned Gold; returns the published groups
-    (computed from stored Silver, so country '' and NULL stay apart)."""
+    with their exact countries (country '' and NULL stay apart)."""
     paths = _silver_from_records(spark, tables_dir, "silver-to-gold")
     jobs.publish(spark, paths.silver, paths.gold)
-    return preset.gold_summary(jobs.read_silver(spark, paths.silver))
+    return jobs.read_gold_exact(spark, paths.gold)
 
 
 def _published(spark: SparkSession, tables_dir: str, name: str) -> jobs.LayerPaths:

@@ -36,7 +36,7 @@ from strata.operators.cleaning import (
     survivor_ordering,
 )
 from strata.operators.pricing import add_revenue, money_as_double
-from strata.operators.quality import Rule, quality_report, run_gate
+from strata.operators.quality import QualityCheckError, Rule, quality_report
 from strata.operators.summary import revenue_summary
 
 # The nine columns of a delivered order, in file order.
@@ -148,12 +148,16 @@ def completed_guard_rule(rules: OrderRules = DEFAULT_RULES, position: int = 1) -
 
 
 def guarded_gold_summary(silver: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """Gold summary that first fails when no row is completed.
-
-    The guard is one small aggregate over Silver (an action); the summary
-    itself stays lazy."""
-    run_gate(silver, [completed_guard_rule(rules)], "gold")
-    return gold_summary(silver, rules)
+    """Gold summary that fails when no row is completed.
+
+    Gold has a group for every completed row, so "no completed row" is
+    exactly "Gold is empty".  Gold is computed once and checkpointed to the
+    session's checkpoint folder (it is small next to its input); the guard
+    then looks at the stored Gold instead of recomputing Silver."""
+    gold = gold_summary(silver, rules).checkpoint(eager=True)
+    if gold.isEmpty():
+        raise QualityCheckError("gold", "any_match", "status", 0)
+    return gold
 
 
 def silver_full_rules(rules: OrderRules = DEFAULT_RULES) -> list[Rule]:
