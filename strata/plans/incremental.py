@@ -1,123 +1,128 @@
-"""Incremental maintenance: merge daily drops into Silver, refresh touched Gold.
-
-Silver is a :class:`~strata.sources.layers.VersionedLayer` keyed by
-``order_id``.  Merging a drop cleans it with the Silver rules, keeps its
-best row per order and lets it replace the stored row when it wins the
-survivor ordering (later ``ingested_at``, ties by the other columns).  The
-merge is idempotent and order-independent, so the merged Silver equals a
-full rebuild whatever the grouping of drops, replays or restarts.
-
-Gold is refreshed only for the countries whose orders a drop changed:
-those countries' groups are recomputed from the new Silver and written
-with dynamic partition overwrite; other country folders stay untouched.
+"""Incremental maintenance: merge daily drops into Silver, update Gold by deltas.
+
+Silver is a :class:`~strata.sources.keyed.KeyedLayer` on ``order_id``.
+Merging a drop cleans it with the Silver rules, keeps its best row per
+order and lets it replace the stored row when it wins the survivor
+ordering (later ``ingested_at``, ties by the other columns).  The merge is
+idempotent and order-independent, so the merged Silver equals a full
+rebuild whatever the grouping of drops, replays or restarts.  Only the
+key buckets a drop touches are read and rewritten.
+
+Gold is stored with additive totals.  A drop changes Gold by the totals
+of its orders' new rows minus those of their old rows; only the groups
+and country folders that delta touches are rewritten, and a group whose
+count drops to zero disappears.  The cost of a step follows the size of
+the drop, not of the history.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.operators.merge import merge_latest
+from strata.operators.summary import SUMMARY_KEYS, TOTAL_COLUMNS, revenue_totals
 from strata.plans import jobs
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, OrderRules
-from strata.sources.layers import VersionedLayer, path_exists, write_layer, write_partitions
+from strata.sources.keyed import KeyedLayer
+from strata.sources.layers import path_exists, read_layer, write_layer, write_partitions
 
 log = logging.getLogger(__name__)
 
 
+def silver_layer(spark: SparkSession, path: str, rules: OrderRules = DEFAULT_RULES) -> KeyedLayer:
+    return KeyedLayer(spark, path, rules.key)
+
+
 def _folder_key(c):
     # '' and NULL share one partition folder
     return F.nullif(c, F.lit(""))
 
 
+def gold_delta(before: DataFrame | None, after: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Change of Gold totals when ``before`` rows are replaced by ``after`` rows."""
+    plus = revenue_totals(preset.completed_orders(after, rules))
+    if before is None:
+        return plus
+    minus = revenue_totals(preset.completed_orders(before, rules)).select(
+        *SUMMARY_KEYS, *[(-F.col(c)).alias(c) for c in TOTAL_COLUMNS]
+    )
+    return plus.unionByName(minus).groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+
+
 def merge_drop(
-    spark: SparkSession, drop: DataFrame, silver: VersionedLayer, rules: OrderRules = DEFAULT_RULES
+    spark: SparkSession, drop: DataFrame, silver: KeyedLayer, work: str, rules: OrderRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge raw records of one or more drops into Silver.
-
-    Returns the countries (folder keys) whose Gold groups may have changed:
-    the old and new countries of every order in the drop."""
+    """Merge raw records of one or more drops into Silver; returns the Gold
+    delta of the change (small: one row per touched Gold group)."""
     new = preset.silver_orders(drop, rules)
-    old = silver.read()
-    ordering = preset.order_survivor_ordering(new, rules)
-    merged = merge_latest(old, new, rules.key, ordering)
-    silver.commit(merged)
-    keys = new.select(rules.key)
-    current = silver.read()
-    touched = current.join(keys, rules.key, "left_semi").select(_folder_key(F.col("country")).alias("country"))
-    if old is not None:
-        touched = touched.unionByName(
-            old.join(keys, rules.key, "left_semi").select(_folder_key(F.col("country")).alias("country"))
-        )
-    return touched.distinct()
-
-
-def refresh_gold(
-    spark: SparkSession,
-    silver: DataFrame,
-    gold: str,
-    countries: DataFrame,
-    scratch: str,
-    rules: OrderRules = DEFAULT_RULES,
+    result = silver.merge(new, preset.order_survivor_ordering(new, rules), work)
+    return gold_delta(result.before, result.after, rules)
+
+
+def apply_gold_delta(
+    spark: SparkSession, gold: str, delta: DataFrame, work: str, rules: OrderRules = DEFAULT_RULES
 ) -> int:
-    """Recompute and rewrite the Gold folders of ``countries`` only.
-
-    A country left without completed orders gets its folder replaced by an
-    empty one.  ``scratch`` is a folder this run owns, used to learn the
-    folder name Spark gives a partition value."""
-    touched = countries.select(F.col("country").alias("__c")).distinct()
-    rows = silver.join(touched, _folder_key(F.col("country")).eqNullSafe(F.col("__c")), "left_semi")
-    fresh = preset.gold_summary(rows, rules)
+    """Add a delta to stored Gold, rewriting only the country folders it touches."""
+    stage = f"{work.rstrip('/')}/gold-{uuid.uuid4().hex[:12]}"
+    write_layer(delta, f"{stage}/delta")
+    delta = read_layer(spark, f"{stage}/delta")
+    # Touched folders: bounded by the number of countries.
+    folders = [r[0] for r in delta.select(_folder_key(F.col("country"))).distinct().collect()]
+    if not folders:
+        return 0
+    named = [f for f in folders if f is not None]
+    in_touched = F.col("__folder").isin(named) if named else F.lit(False)
+    if None in folders:
+        in_touched = in_touched | F.col("__folder").isNull()
+    combined = delta
+    if path_exists(spark, gold):
+        old = jobs.read_gold_totals(spark, gold).where(in_touched).drop("__folder")
+        combined = old.unionByName(delta)
+    totals = combined.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+    write_layer(totals.where(F.col("order_count") > 0), f"{stage}/totals")
+    fresh = read_layer(spark, f"{stage}/totals")
     n = write_partitions(jobs.gold_files(fresh), gold, ["country"])
-    present = fresh.select(_folder_key(F.col("country")).alias("__c")).distinct()
-    # Touched countries bounded by the number of countries; listed on the driver.
-    vanished = [r["__c"] for r in touched.join(present, touched["__c"].eqNullSafe(present["__c"]), "left_anti").collect()]
+    present = {r[0] for r in fresh.select(_folder_key(F.col("country"))).distinct().collect()}
+    vanished = [f for f in folders if f not in present]
     if vanished:
-        _empty_partitions(spark, gold, vanished, scratch)
+        _empty_partitions(spark, gold, vanished, f"{stage}/names")
     return n
 
 
 def _empty_partitions(spark: SparkSession, gold: str, values: Iterable, scratch: str) -> None:
-    """Replace the Gold folders of ``values`` by empty ones (Spark overwrite)."""
-    from strata.plans.orders import GOLD_SCHEMA
+    """Replace the Gold folders of ``values`` by empty ones (Spark overwrite).
 
+    The folder names are the ones Spark itself gives those values, learned
+    by writing them once to ``scratch``, a folder this run owns."""
     names = spark.createDataFrame([(v, 1) for v in values], "country string, marker int")
     names.write.mode("overwrite").partitionBy("country").parquet(scratch)
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(scratch)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     folders = [st.getPath().getName() for st in fs.listStatus(fs_path) if st.getPath().getName().startswith("country=")]
-    body = [f for f in GOLD_SCHEMA.fields if f.name != "country"]
-    from pyspark.sql import types as T
-
-    empty_schema = T.StructType(body + [T.StructField(jobs.GOLD_COUNTRY_COPY, T.StringType())])
-    empty = spark.createDataFrame([], empty_schema)
+    body = [f for f in jobs.GOLD_TOTALS_SCHEMA.fields if f.name != "country"]
+    empty = spark.createDataFrame([], T.StructType(body))
     for folder in folders:
         empty.write.mode("overwrite").parquet(f"{gold.rstrip('/')}/{folder}")
 
 
 def publish_full(spark: SparkSession, silver: DataFrame, gold: str, rules: OrderRules = DEFAULT_RULES) -> int:
     """Write Gold whole from a Silver DataFrame."""
-    return write_layer(jobs.gold_files(preset.gold_summary(silver, rules)), gold, ["country"])
+    totals = revenue_totals(preset.completed_orders(silver, rules))
+    return write_layer(jobs.gold_files(totals), gold, ["country"])
 
 
 def merge_and_refresh(
-    spark: SparkSession,
-    drop: DataFrame,
-    silver: VersionedLayer,
-    gold: str,
-    scratch: str,
-    rules: OrderRules = DEFAULT_RULES,
+    spark: SparkSession, drop: DataFrame, silver: KeyedLayer, gold: str, work: str, rules: OrderRules = DEFAULT_RULES
 ) -> None:
-    """One incremental step: merge a drop into Silver, refresh touched Gold."""
-    touched = merge_drop(spark, drop, silver, rules).persist()
-    try:
-        refresh_gold(spark, silver.read(), gold, touched, scratch, rules)
-    finally:
-        touched.unpersist()
+    """One incremental step: merge a drop into Silver, then update Gold by its delta."""
+    delta = merge_drop(spark, drop, silver, work, rules)
+    apply_gold_delta(spark, gold, delta, work, rules)
 
 
 def drop_groups(records: DataFrame, batch: str = "batch_date", step: str = "month") -> list:
@@ -157,9 +162,10 @@ def backfill(
     """Replay the history drop by drop into Silver and Gold under ``root``.
 
     After each step the last finished day is recorded; a restart resumes
-    with the first unfinished day.  ``stop_after`` ends the run early after
-    that many steps (a planned stop).  Returns the Gold path."""
-    silver = VersionedLayer(spark, f"{root}/silver")
+    with the first unfinished day (a step cut short by a stop is simply
+    merged again, which changes nothing it already did).  ``stop_after``
+    ends the run after that many steps.  Returns the Gold path."""
+    silver = silver_layer(spark, f"{root}/silver", rules)
     gold = f"{root}/gold"
     progress = f"{root}/progress"
     done = read_progress(spark, progress)
@@ -168,11 +174,7 @@ def backfill(
         if done is not None and group[-1] <= done:
             continue
         drop = records.where(F.col("batch_date").isin(group))
-        if silver.current() is None:
-            merge_drop(spark, drop, silver, rules)
-            publish_full(spark, silver.read(), gold, rules)
-        else:
-            merge_and_refresh(spark, drop, silver, gold, f"{root}/scratch-{group[-1]}", rules)
+        merge_and_refresh(spark, drop, silver, gold, f"{root}/work", rules)
         write_progress(spark, progress, group[-1])
         steps += 1
         if stop_after is not None and steps >= stop_after:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from strata.operators.pricing import money_as_double
 from strata.operators.quality import enforce, quality_report
+from strata.operators.summary import revenue_totals, summary_from_totals
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, GOLD_SCHEMA, OrderRules
 from strata.sources.csv_files import read_csv_text, strict_types
@@ -100,17 +101,47 @@ def read_gold_exact(spark: SparkSession, gold: str) -> DataFrame:
     return df.select(F.col(GOLD_COUNTRY_COPY).alias("country"), *GOLD_SCHEMA.fieldNames()[1:])
 
 
-def gold_files(gold_df: DataFrame) -> DataFrame:
-    """Gold rows as stored: clustered by country, with the country copy."""
-    return gold_df.withColumn(GOLD_COUNTRY_COPY, F.col("country")).repartition("country")
+GOLD_TOTALS_SCHEMA = T.StructType(
+    GOLD_SCHEMA.fields
+    + [T.StructField(GOLD_COUNTRY_COPY, T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("cents", "net_rows", "units", "unit_rows")]
+)
+
+
+def gold_files(totals: DataFrame) -> DataFrame:
+    """Gold rows as stored, from additive totals: the summary columns, the
+    exact country and the totals (so later drops can update Gold by deltas),
+    clustered by country."""
+    return (
+        summary_from_totals(totals, keep_totals=True)
+        .withColumn(GOLD_COUNTRY_COPY, F.col("country"))
+        .repartition("country")
+    )
+
+
+def read_gold_totals(spark: SparkSession, gold: str) -> DataFrame:
+    """Stored Gold as additive totals keyed by the exact country; the folder
+    value stays available as ``__folder`` for partition pruning."""
+    df = read_layer(spark, gold, GOLD_TOTALS_SCHEMA)
+    return df.select(
+        F.col("country").alias("__folder"),
+        F.col(GOLD_COUNTRY_COPY).alias("country"),
+        "product",
+        "category",
+        "cents",
+        "net_rows",
+        "units",
+        "unit_rows",
+        "order_count",
+    )
 
 
 def publish(spark: SparkSession, silver: str, gold: str, rules: OrderRules = DEFAULT_RULES) -> int:
     """Stored Silver to Gold, one folder per country, replacing Gold whole.
 
     No guard: with no completed order Gold becomes an empty layer."""
-    gold_df = preset.gold_summary(read_silver(spark, silver), rules)
-    n = write_layer(gold_files(gold_df), gold, ["country"])
+    totals = revenue_totals(preset.completed_orders(read_silver(spark, silver), rules))
+    n = write_layer(gold_files(totals), gold, ["country"])
     log.info("gold: %d summary rows written to %s", n, gold)
     return n
 

@@ -11,13 +11,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.changes import current_state, latest_changes
+from strata.operators.changes import change_ordering, current_state
 from strata.operators.quality import QualityCheckError
 from strata.plans import incremental, jobs
 from strata.plans import orders as preset
 from strata.plans.orders import GOLD_SCHEMA, RAW_ORDER_SCHEMA
 from strata.sources import csv_files
-from strata.sources.layers import VersionedLayer, path_exists, read_layer, write_layer
+from strata.sources.keyed import KeyedLayer
+from strata.sources.layers import path_exists, read_layer, write_layer
 from strata.sources.tables import read_table
 from strata.workspace import run_folder
 
@@ -155,25 +156,26 @@ def silver_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     drop order, then merge the last step again (a replay changes nothing).
     Returns the final Silver."""
     records = _records(spark, tables_dir)
-    silver = VersionedLayer(spark, f"{run_folder(spark, 'silver-merge')}/silver")
+    root = run_folder(spark, "silver-merge")
+    silver = incremental.silver_layer(spark, f"{root}/silver")
     groups = _history_steps(records)
     for group in groups + groups[-1:]:
-        incremental.merge_drop(spark, records.where(F.col("batch_date").isin(group)), silver)
+        incremental.merge_drop(spark, records.where(F.col("batch_date").isin(group)), silver, f"{root}/work")
     return silver.read()
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build Silver and Gold from every drop before the last drop day, then
-    merge the last day and rewrite only the Gold folders it touches."""
+    merge the last day and rewrite only the Gold groups and folders it touches."""
     records = _records(spark, tables_dir)
     root = run_folder(spark, "gold-refresh")
     last = records.agg(F.max("batch_date")).first()[0]
-    silver = VersionedLayer(spark, f"{root}/silver")
+    silver = incremental.silver_layer(spark, f"{root}/silver")
     gold = f"{root}/gold"
-    incremental.merge_drop(spark, records.where(F.col("batch_date") < F.lit(last)), silver)
+    incremental.merge_drop(spark, records.where(F.col("batch_date") < F.lit(last)), silver, f"{root}/work")
     incremental.publish_full(spark, silver.read(), gold)
     incremental.merge_and_refresh(
-        spark, records.where(F.col("batch_date") == F.lit(last)), silver, gold, f"{root}/scratch"
+        spark, records.where(F.col("batch_date") == F.lit(last)), silver, gold, f"{root}/work"
     )
     return jobs.read_gold_exact(spark, gold)
 
@@ -199,8 +201,9 @@ def apply_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every order from the change feed, kept as a state
     table of latest events merged by order_id."""
     changes = read_table(spark, tables_dir, "order_changes")
-    state = VersionedLayer(spark, f"{run_folder(spark, 'order-state')}/state")
-    state.commit(latest_changes(changes, "order_id", state.read()))
+    root = run_folder(spark, "order-state")
+    state = KeyedLayer(spark, f"{root}/state", "order_id")
+    state.merge(changes, change_ordering(), f"{root}/work")
     return current_state(state.read(), CHANGE_COLUMNS)
 
 

@@ -61,57 +61,6 @@ def partition_counts(spark: SparkSession, path: str, column: str, schema: T.Stru
     return read_layer(spark, path, schema).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-class VersionedLayer:
-    """A layer that is replaced by writing a new version beside the old one.
-
-    Jobs that read a layer and write its successor (merges) cannot
-    overwrite the folder they read.  Versions live in ``<path>/v=<n>``; a
-    version counts once Spark's commit marker ``_SUCCESS`` is in it, so a
-    write interrupted by a stop is ignored and simply redone.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def version_path(self, n: int) -> str:
-        return f"{self.path}/v={n:06d}"
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The latest committed version, or None when there is none."""
-        n = self.current()
-        if n is None:
-            return None
-        return read_layer(self.spark, self.version_path(n), schema)
-
-    def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as the next version; returns the rows written."""
-        n = (self.current() or 0) + 1
-        return write_layer(df, self.version_path(n), partition_by)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

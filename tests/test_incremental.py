@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from strata.operators.changes import current_state, latest_changes
 from strata.plans import incremental, jobs
 from strata.plans import orders as preset
-from strata.sources.layers import VersionedLayer
 from tests.test_layers_and_runs import RECORD_SCHEMA
 
 
@@ -38,9 +37,9 @@ def test_merge_equals_rebuild_in_any_order(spark, tmp_folder):
     want = _rows(preset.silver_orders(records))
     days = [r[0] for r in records.select("batch_date").distinct().collect()]
     random.Random(1).shuffle(days)
-    silver = VersionedLayer(spark, f"{tmp_folder}/silver")
+    silver = incremental.silver_layer(spark, f"{tmp_folder}/silver")
     for d in days + days[:2]:
-        incremental.merge_drop(spark, records.where(F.col("batch_date") == d), silver)
+        incremental.merge_drop(spark, records.where(F.col("batch_date") == d), silver, f"{tmp_folder}/work")
     assert _rows(silver.read()) == want
 
 

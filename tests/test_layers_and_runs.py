@@ -10,7 +10,8 @@ from strata.operators.quality import QualityCheckError
 from strata.plans import jobs
 from strata.plans.orders import GOLD_SCHEMA, ORDER_COLUMNS, RAW_ORDER_SCHEMA, OrderRules
 from strata.sources import csv_files
-from strata.sources.layers import VersionedLayer, partition_counts, path_exists, read_layer, write_layer
+from strata.sources.keyed import KeyedLayer
+from strata.sources.layers import partition_counts, path_exists, read_layer, write_layer
 from tests.fixtures import edge_rows
 from tests.test_quality import plan_text
 
@@ -79,14 +80,30 @@ def test_empty_gold_reads_as_no_rows(spark, tmp_folder):
     assert jobs.read_gold(spark, paths.gold).count() == 0
 
 
-def test_versioned_layer_ignores_unfinished_version(spark, tmp_folder):
-    layer = VersionedLayer(spark, f"{tmp_folder}/v")
+def test_keyed_layer_rewrites_only_touched_buckets(spark, tmp_folder):
+    layer = KeyedLayer(spark, f"{tmp_folder}/k", "k", width=10)
     assert layer.read() is None
-    layer.commit(spark.range(5))
-    spark.range(100).write.parquet(f"{tmp_folder}/v/v=000002/_temporary")
-    assert layer.current() == 1 and layer.read().count() == 5
-    layer.commit(spark.range(7))
-    assert layer.current() == 2 and layer.read().count() == 7
+    order = [F.col("v").desc()]
+    layer.merge(spark.createDataFrame([(k, 1) for k in range(30)], "k long, v int"), order, f"{tmp_folder}/w")
+    import os
+
+    untouched = sorted(os.listdir(f"{tmp_folder}/k/key_bucket=0"))
+    result = layer.merge(spark.createDataFrame([(25, 5), (26, 0), (31, 2)], "k long, v int"), order, f"{tmp_folder}/w")
+    assert sorted(os.listdir(f"{tmp_folder}/k/key_bucket=0")) == untouched
+    got = dict(map(tuple, layer.read().collect()))
+    assert got == {**{k: 1 for k in range(30)}, 25: 5, 31: 2}
+    assert sorted(map(tuple, result.before.collect())) == [(25, 1), (26, 1)]
+    assert sorted(map(tuple, result.after.collect())) == [(25, 5), (26, 1), (31, 2)]
+
+
+def test_keyed_layer_finishes_interrupted_replacement(spark, tmp_folder):
+    layer = KeyedLayer(spark, f"{tmp_folder}/k", "k", width=10)
+    order = [F.col("v").desc()]
+    layer.merge(spark.createDataFrame([(1, 1), (2, 1)], "k long, v int"), order, f"{tmp_folder}/w")
+    staged = spark.createDataFrame([(1, 7, 0), (2, 1, 0)], "k long, v int, key_bucket long")
+    write_layer(staged, f"{tmp_folder}/stage")
+    layer._set_marker(f"{tmp_folder}/stage")
+    assert dict(map(tuple, layer.read().collect())) == {1: 7, 2: 1}
 
 
 def _land(spark, tmp_folder, rows):
