@@ -22,14 +22,3 @@ def merge_latest(state: DataFrame | None, updates: DataFrame, key: str, ordering
     among the stored row and the new ones."""
     combined = updates if state is None else state.unionByName(updates)
     return dedupe_by_key(combined, key, ordering)
-
-
-def changed_keys(state: DataFrame | None, merged: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Keys whose row differs between ``state`` and ``merged`` (null-safe),
-    including keys new in ``merged``."""
-    if state is None:
-        return merged.select(key).distinct()
-    old = state.select(key, F.struct(*[F.col(c) for c in columns]).alias("__old"))
-    new = merged.select(key, F.struct(*[F.col(c) for c in columns]).alias("__new"))
-    j = new.join(old, key, "full_outer")
-    return j.where(~(F.col("__old").eqNullSafe(F.col("__new")))).select(key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cents_to_double, money_to_cents, standardize, strict_date
 from strata.operators.cleaning import non_survivors
-from strata.operators.summary import SUMMARY_KEYS, top_n_per_group
+from strata.operators.summary import top_n_per_group
 from strata.plans.orders import DEFAULT_RULES, OrderRules, completed_orders
 
 

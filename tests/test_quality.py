@@ -1,7 +1,6 @@
 """Each quality check, passing and failing, and the one-pass report."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators.quality import (
     QualityCheckError,
