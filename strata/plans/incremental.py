@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.pricing import money_as_double
 from strata.operators.summary import SUMMARY_KEYS, TOTAL_COLUMNS, revenue_totals
 from strata.plans import jobs
 from strata.plans import orders as preset
@@ -59,8 +60,12 @@ def merge_drop(
     spark: SparkSession, drop: DataFrame, silver: KeyedLayer, work: str, rules: OrderRules = DEFAULT_RULES
 ) -> DataFrame:
     """Merge raw records of one or more drops into Silver; returns the Gold
-    delta of the change (small: one row per touched Gold group)."""
-    new = preset.silver_orders(drop, rules)
+    delta of the change (small: one row per touched Gold group).
+
+    The drop is cleaned and priced but not de-duplicated on its own: the
+    merge keeps the best row of stored and new rows per order, which is the
+    same row, with one shuffle fewer."""
+    new = money_as_double(preset.price_orders(preset.filter_orders(drop, rules), rules))
     result = silver.merge(new, preset.order_survivor_ordering(new, rules), work)
     return gold_delta(result.before, result.after, rules)
 

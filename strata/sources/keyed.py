@@ -64,18 +64,33 @@ class KeyedLayer:
         df = self.spark.read.parquet(self.path)
         return df if with_bucket else df.drop(BUCKET)
 
+    def _fs(self):
+        jvm = self.spark._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(self.marker)
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()), marker
+
     def _finish_pending(self) -> None:
-        if not path_exists(self.spark, f"{self.marker}/_SUCCESS"):
+        """Complete a bucket replacement that a stop interrupted."""
+        fs, marker = self._fs()
+        if not fs.exists(marker):
             return
-        rows = self.spark.read.parquet(self.marker).collect()
-        if rows:
-            write_partitions(read_layer(self.spark, rows[0]["stage"]), self.path, [BUCKET])
+        stream = fs.open(marker)
+        try:
+            stage = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+        finally:
+            stream.close()
+        if stage:
+            write_partitions(read_layer(self.spark, stage), self.path, [BUCKET])
             self._set_marker(None)
 
     def _set_marker(self, stage: str | None) -> None:
-        rows = [(stage,)] if stage else []
-        write_layer(self.spark.createDataFrame(rows, T.StructType([T.StructField("stage", T.StringType())])),
-                    self.marker)
+        """Record (or clear) the staged table being moved into the layer."""
+        fs, marker = self._fs()
+        out = fs.create(marker, True)
+        try:
+            out.write(bytearray((stage or "").encode("utf-8")))
+        finally:
+            out.close()
 
     def merge(self, updates: DataFrame, ordering: Sequence[Column], work: str) -> MergeResult:
         """Merge ``updates`` (any number of rows per key) into the layer.
@@ -83,23 +98,27 @@ class KeyedLayer:
         ``ordering`` picks the surviving row per key; ``work`` is a folder
         this run owns for staged tables."""
         self._finish_pending()
-        stage = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
         staged = updates.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        write_layer(staged, f"{stage}/updates")
-        staged = read_layer(self.spark, f"{stage}/updates")
-        # Touched buckets: at most one per key range, read to the driver to prune the scan.
-        buckets = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         current = self.read(with_bucket=True)
-        old = current.where(F.col(BUCKET).isin(buckets)) if current is not None else None
-        merged = merge_latest(old, staged, self.key, ordering)
-        write_layer(merged, f"{stage}/merged")
-        keys = staged.select(self.key).distinct()
-        before = None
-        if old is not None:
-            write_layer(old.join(keys, self.key, "left_semi"), f"{stage}/before")
-            before = read_layer(self.spark, f"{stage}/before").drop(BUCKET)
+        if current is None:
+            # First load: nothing stored can be lost, so write in place.
+            write_partitions(merge_latest(None, staged, self.key, ordering), self.path, [BUCKET])
+            return MergeResult(None, self.read())
+        stage = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+        staged = staged.persist()
+        try:
+            # Touched buckets: at most one per key range, read to the driver to prune the scan.
+            buckets = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+            old = current.where(F.col(BUCKET).isin(buckets))
+            write_layer(merge_latest(old, staged, self.key, ordering), f"{stage}/merged")
+            # The old rows of the merged keys are kept aside before their buckets are replaced.
+            write_layer(old.join(staged.select(self.key), self.key, "left_semi"), f"{stage}/before")
+        finally:
+            staged.unpersist()
+        merged = read_layer(self.spark, f"{stage}/merged")
         self._set_marker(f"{stage}/merged")
-        write_partitions(read_layer(self.spark, f"{stage}/merged"), self.path, [BUCKET])
+        write_partitions(merged, self.path, [BUCKET])
         self._set_marker(None)
-        after = read_layer(self.spark, f"{stage}/merged").join(keys, self.key, "left_semi").drop(BUCKET)
+        before = read_layer(self.spark, f"{stage}/before").drop(BUCKET)
+        after = merged.join(updates.select(self.key).distinct(), self.key, "left_semi").drop(BUCKET)
         return MergeResult(before, after)
