@@ -110,12 +110,15 @@ GOLD_TOTALS_SCHEMA = T.StructType(
 
 def gold_files(totals: DataFrame) -> DataFrame:
     """Gold rows as stored, from additive totals: the summary columns, the
-    exact country and the totals (so later drops can update Gold by deltas),
-    clustered by country."""
+    exact country and the totals (so later drops can update Gold by deltas).
+
+    Rows are range-partitioned by (country, product): a small country's
+    rows end up in one task and one file, while a country holding a large
+    share of the groups is split over several tasks."""
     return (
         summary_from_totals(totals, keep_totals=True)
         .withColumn(GOLD_COUNTRY_COPY, F.col("country"))
-        .repartition("country")
+        .repartitionByRange("country", "product")
     )
 
 
