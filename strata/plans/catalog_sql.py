@@ -187,7 +187,7 @@ obs AS (
     r.threshold
   FROM rules r
 ),
-judged AS (
+evaluated AS (
   SELECT *, coalesce(CASE WHEN check_name = 'min_rows' THEN observed >= threshold
                  WHEN check_name = 'any_match' THEN observed > 0 ELSE observed = 0 END, false) AS passed
   FROM obs
@@ -195,7 +195,7 @@ judged AS (
 SELECT rule_id, rule_set, position, check_name, column_name, observed, passed,
        coalesce(NOT passed AND position = min(CASE WHEN NOT passed THEN position END)
                 OVER (PARTITION BY rule_set), false) AS first_failure
-FROM judged"""
+FROM evaluated"""
 
 MONTHLY_REVENUE_BY_COUNTRY_SQL = f"""WITH {PRICED_CTE}
 SELECT strftime(order_date, '%Y-%m') AS order_month, country,
