@@ -190,3 +190,8 @@ def rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{folder}/quarantine"
     reports.rejected_records(_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes between consecutive deliveries of re-sent orders."""
+    return reports.status_transitions(_records(spark, tables_dir))

@@ -358,3 +358,17 @@ priced AS (
 ),
 {GOLD_FROM_PRICED}
 SELECT * FROM gold"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_records WHERE order_id IS NOT NULL),
+s AS (
+  SELECT order_id, {std} AS to_status,
+         lag({std}) OVER w AS from_status, row_number() OVER w AS n
+  FROM d
+  WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at, customer_id NULLS LAST, product NULLS LAST,
+               category NULLS LAST, quantity NULLS LAST, unit_price NULLS LAST, order_date NULLS LAST,
+               country NULLS LAST, status NULLS LAST, batch_date NULLS LAST)
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM s WHERE n > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status""".replace("{std}", _STD.format(c="status"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cents_to_double, money_to_cents, standardize, strict_date
@@ -164,3 +164,34 @@ def rejected_records(records: DataFrame, rules: OrderRules = DEFAULT_RULES) -> D
         "reason", F.lit("duplicate")
     )
     return filtered_out.unionByName(losers)
+
+
+def status_transitions(records: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """How re-sent orders change status between deliveries.
+
+    For every order delivered more than once, its distinct deliveries are
+    ordered by ``ingested_at`` (ties by the other columns) and each change
+    of standardised status between consecutive deliveries is one
+    transition.  One row per (from_status, to_status) with the number of
+    transitions and of orders showing it; NULL status is a value of its own.
+
+    Exact copies are collapsed first (map-side), so an order delivered
+    millions of times as identical rows costs one row in the window.
+    """
+    key = rules.key
+    deliveries = records.where(F.col(key).isNotNull()).dropDuplicates()
+    deliveries = deliveries.withColumn("__status", standardize(F.col("status")))
+    ordering = [F.col(rules.recency_column).asc()] + [
+        F.col(c).asc_nulls_last() for c in records.columns if c not in (key, rules.recency_column)
+    ]
+    w = Window.partitionBy(key).orderBy(*ordering)
+    steps = deliveries.select(
+        key,
+        F.lag("__status").over(w).alias("from_status"),
+        F.col("__status").alias("to_status"),
+        F.row_number().over(w).alias("__n"),
+    )
+    changed = steps.where((F.col("__n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct(key).alias("orders")
+    )
