@@ -195,3 +195,8 @@ def rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes between consecutive deliveries of re-sent orders."""
     return reports.status_transitions(_records(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue by first-order-month cohort and order month."""
+    return reports.customer_cohorts(_priced(spark, tables_dir))

@@ -372,3 +372,15 @@ s AS (
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
 FROM s WHERE n > 1 AND from_status IS DISTINCT FROM to_status
 GROUP BY from_status, to_status""".replace("{std}", _STD.format(c="status"))
+
+CUSTOMER_COHORTS_SQL = f"""WITH {PRICED_CTE},
+m AS (
+  SELECT customer_id, strftime(order_date, '%Y-%m') AS order_month,
+         sum(CAST(net_revenue * 100 AS BIGINT)) AS cents, count(*) AS n
+  FROM priced WHERE status = 'COMPLETED' AND order_date IS NOT NULL
+  GROUP BY 1, 2
+),
+t AS (SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM m)
+SELECT cohort_month, order_month, count(*) AS customers, CAST(sum(n) AS BIGINT) AS order_count,
+       CAST(sum(cents) AS DOUBLE) / 100 AS total_revenue
+FROM t GROUP BY 1, 2"""

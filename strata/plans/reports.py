@@ -195,3 +195,25 @@ def status_transitions(records: DataFrame, rules: OrderRules = DEFAULT_RULES) ->
     return changed.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct(key).alias("orders")
     )
+
+
+def customer_cohorts(priced: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Completed revenue by customer cohort (month of first completed order)
+    and order month, with the number of active customers.
+
+    Rows are first summed per (customer, month) with map-side combining, so
+    the per-customer window that finds the cohort sees at most one row per
+    month of history, however many orders a dominant account places."""
+    rows = completed_orders(priced, rules).where(F.col("order_date").isNotNull())
+    monthly = rows.groupBy("customer_id", F.date_format("order_date", "yyyy-MM").alias("order_month")).agg(
+        F.sum(money_to_cents(F.col("net_revenue"))).alias("__c"), F.count(F.lit(1)).alias("__n")
+    )
+    cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("cohort_month", cohort)
+    agg = tagged.groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("__n").alias("order_count"), F.sum("__c").alias("__c")
+    )
+    return agg.select(
+        "cohort_month", "order_month", "customers", F.col("order_count").cast("bigint"),
+        cents_to_double(F.col("__c")).alias("total_revenue"),
+    )

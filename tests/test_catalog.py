@@ -37,6 +37,7 @@ PAIRS = {
     "lags": (catalog.arrival_lag_histogram, sql.ARRIVAL_LAG_HISTOGRAM_SQL),
     "rejected": (catalog.rejected_orders, sql.REJECTED_ORDERS_SQL),
     "transitions": (catalog.status_transitions, sql.STATUS_TRANSITIONS_SQL),
+    "cohorts": (catalog.customer_cohorts, sql.CUSTOMER_COHORTS_SQL),
     "bronze": (layer_queries.records_to_bronze, sql.RECORDS_TO_BRONZE_SQL),
     "silver_layer": (layer_queries.bronze_to_silver, sql.PRICED_ORDERS_SQL),
     "gold_layer": (layer_queries.gold_layer_read, sql.GOLD_LAYER_READ_SQL),
