@@ -384,3 +384,81 @@ t AS (SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month
 SELECT cohort_month, order_month, count(*) AS customers, CAST(sum(n) AS BIGINT) AS order_count,
        CAST(sum(cents) AS DOUBLE) / 100 AS total_revenue
 FROM t GROUP BY 1, 2"""
+
+# Single-operator queries (strata.plans.operator_queries).
+REQUIRED_PRESENT_SQL = """
+SELECT * FROM order_records WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product IS NOT NULL"""
+
+ALLOWED_STATUS_SQL = "SELECT * FROM order_records WHERE status IN ('Completed', 'Pending', 'Cancelled')"
+
+COMPLETED_PRICED_SQL = f"""WITH {PRICED_CTE}
+SELECT * REPLACE (CAST(total_revenue AS DOUBLE) AS total_revenue, CAST(discount AS DOUBLE) AS discount,
+                  CAST(net_revenue AS DOUBLE) AS net_revenue)
+FROM priced WHERE status = 'COMPLETED'"""
+
+STANDARDIZED_RECORDS_SQL = f"""
+SELECT * REPLACE ({_STD.format(c='product')} AS product, {_STD.format(c='country')} AS country,
+                  {_STD.format(c='status')} AS status)
+FROM order_records"""
+
+PARSED_DATES_SQL = f"SELECT * REPLACE ({_DATE.format(c='order_date')} AS order_date) FROM order_records"
+
+GROSS_REVENUE_SQL = f"""WITH {PRICED_CTE}
+SELECT order_id, quantity, unit_price, CAST(total_revenue AS DOUBLE) AS total_revenue FROM priced"""
+
+CATEGORY_DISCOUNT_SQL = f"""WITH {PRICED_CTE}
+SELECT order_id, category, CAST(total_revenue AS DOUBLE) AS total_revenue, CAST(discount AS DOUBLE) AS discount
+FROM priced"""
+
+NET_REVENUE_SQL = f"""WITH {PRICED_CTE}
+SELECT order_id, CAST(total_revenue AS DOUBLE) AS total_revenue, CAST(discount AS DOUBLE) AS discount,
+       CAST(net_revenue AS DOUBLE) AS net_revenue
+FROM priced"""
+
+LATEST_PER_ORDER_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {SURVIVOR_ORDER}) AS rn FROM order_records)
+WHERE rn = 1"""
+
+SALES_SUMMARY_SQL = f"""WITH {PRICED_CTE}, {GOLD_FROM_PRICED}
+SELECT country, product, category, total_revenue, units_sold, order_count FROM gold"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""WITH {PRICED_CTE}, {GOLD_FROM_PRICED}
+SELECT country, product, category, avg_order_value FROM gold"""
+
+MIN_ROWS_CHECK_SQL = """
+SELECT 1 AS position, 'min_rows' AS check_name, NULL AS column_name, count(*) AS observed, 100 AS threshold,
+       count(*) >= 100 AS passed
+FROM order_records"""
+
+NOT_NULL_CHECK_SQL = """
+SELECT * , observed = 0 AS passed FROM (
+  SELECT 1 AS position, 'not_null' AS check_name, 'order_id' AS column_name,
+         count(*) FILTER (WHERE order_id IS NULL) AS observed, NULL AS threshold FROM order_records
+  UNION ALL SELECT 2, 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), NULL FROM order_records
+  UNION ALL SELECT 3, 'not_null', 'product', count(*) FILTER (WHERE product IS NULL), NULL FROM order_records
+  UNION ALL SELECT 4, 'not_null', 'status', count(*) FILTER (WHERE status IS NULL), NULL FROM order_records)"""
+
+UNIQUE_KEY_CHECK_SQL = """
+SELECT 1 AS position, 'unique_key' AS check_name, 'order_id' AS column_name,
+       count(*) - count(DISTINCT coalesce(CAST(order_id AS VARCHAR), '<null>')) AS observed, NULL AS threshold,
+       count(*) - count(DISTINCT coalesce(CAST(order_id AS VARCHAR), '<null>')) = 0 AS passed
+FROM order_records"""
+
+ACCEPTED_VALUES_CHECK_SQL = """
+SELECT 1 AS position, 'accepted_values' AS check_name, 'status' AS column_name, n AS observed, NULL AS threshold,
+       n = 0 AS passed
+FROM (SELECT count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('Completed', 'Pending', 'Cancelled')) AS n
+      FROM order_records)"""
+
+NON_NEGATIVE_CHECK_SQL = """
+SELECT *, observed = 0 AS passed FROM (
+  SELECT 1 AS position, 'non_negative' AS check_name, 'quantity' AS column_name,
+         count(*) FILTER (WHERE quantity < 0) AS observed, NULL AS threshold FROM order_records
+  UNION ALL SELECT 2, 'non_negative', 'unit_price', count(*) FILTER (WHERE unit_price < 0 AND NOT isnan(unit_price)),
+         NULL FROM order_records)"""
+
+ANY_MATCH_CHECK_SQL = """
+SELECT 1 AS position, 'any_match' AS check_name, 'status' AS column_name, n AS observed, NULL AS threshold,
+       n > 0 AS passed
+FROM (SELECT count(*) FILTER (WHERE status = 'Completed') AS n FROM order_records)"""

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import catalog, layer_queries
+from strata.plans import catalog, layer_queries, operator_queries as ops
 from strata.plans import catalog_sql as sql
 from strata.plans import orders as preset
 
@@ -46,6 +46,23 @@ PAIRS = {
     "changes": (layer_queries.apply_order_changes, sql.APPLY_ORDER_CHANGES_SQL),
     "gold_changes": (layer_queries.gold_from_changes, sql.GOLD_FROM_CHANGES_SQL),
     "refresh": (layer_queries.gold_incremental_refresh, sql.GOLD_SUMMARY_SQL),
+    "op_required": (ops.required_present, sql.REQUIRED_PRESENT_SQL),
+    "op_allowed": (ops.allowed_status, sql.ALLOWED_STATUS_SQL),
+    "op_completed": (ops.completed_priced, sql.COMPLETED_PRICED_SQL),
+    "op_standardized": (ops.standardized_records, sql.STANDARDIZED_RECORDS_SQL),
+    "op_dates": (ops.parsed_dates, sql.PARSED_DATES_SQL),
+    "op_gross": (ops.gross_revenue, sql.GROSS_REVENUE_SQL),
+    "op_discount": (ops.category_discount, sql.CATEGORY_DISCOUNT_SQL),
+    "op_net": (ops.net_revenue, sql.NET_REVENUE_SQL),
+    "op_latest": (ops.latest_per_order, sql.LATEST_PER_ORDER_SQL),
+    "op_sales": (ops.sales_summary, sql.SALES_SUMMARY_SQL),
+    "op_avg": (ops.average_order_value, sql.AVERAGE_ORDER_VALUE_SQL),
+    "op_min_rows": (ops.min_rows_check, sql.MIN_ROWS_CHECK_SQL),
+    "op_not_null": (ops.not_null_check, sql.NOT_NULL_CHECK_SQL),
+    "op_unique": (ops.unique_key_check, sql.UNIQUE_KEY_CHECK_SQL),
+    "op_accepted": (ops.accepted_values_check, sql.ACCEPTED_VALUES_CHECK_SQL),
+    "op_non_negative": (ops.non_negative_check, sql.NON_NEGATIVE_CHECK_SQL),
+    "op_any_match": (ops.any_match_check, sql.ANY_MATCH_CHECK_SQL),
 }
 
 
@@ -123,6 +140,8 @@ def test_approximate_queries_within_bounds(spark, tables):
 
 def test_csv_queries_agree(spark, tables):
     bronze = layer_queries.csv_to_bronze(spark, tables)
+    scanned = ops.csv_scan(spark, tables)
+    assert sorted(map(repr, bronze.collect())) == sorted(map(repr, scanned.collect()))
     lines = spark.read.parquet(f"{tables}/order_csv_lines.parquet")
     data_lines = lines.where("line_no > 1 AND line <> ''").count()
     assert bronze.count() == data_lines
