@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.workspace import shared_folder
+
 
 def add_positions(df: DataFrame, ordering: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n following ``ordering`` (which should be total).
@@ -19,6 +21,7 @@ def add_positions(df: DataFrame, ordering: Sequence[Column], name: str = "positi
     positions through a broadcast join.  The sorted rows are checkpointed
     once so that both uses see the same partitioning.
     """
+    shared_folder(df.sparkSession)  # the checkpoint goes to the shared folder
     cols = df.columns
     sorted_df = (
         df.orderBy(*ordering)

@@ -38,6 +38,7 @@ from strata.operators.cleaning import (
 from strata.operators.pricing import add_revenue, money_as_double
 from strata.operators.quality import QualityCheckError, Rule, quality_report
 from strata.operators.summary import revenue_summary
+from strata.workspace import shared_folder
 
 # The nine columns of a delivered order, in file order.
 ORDER_COLUMNS = (
@@ -154,6 +155,7 @@ def guarded_gold_summary(silver: DataFrame, rules: OrderRules = DEFAULT_RULES) -
     exactly "Gold is empty".  Gold is computed once and checkpointed to the
     session's checkpoint folder (it is small next to its input); the guard
     then looks at the stored Gold instead of recomputing Silver."""
+    shared_folder(silver.sparkSession)  # the checkpoint goes to the shared folder
     gold = gold_summary(silver, rules).checkpoint(eager=True)
     if gold.isEmpty():
         raise QualityCheckError("gold", "any_match", "status", 0)
