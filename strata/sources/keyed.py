@@ -24,7 +24,7 @@ from strata.operators.merge import merge_latest
 from strata.sources.layers import path_exists, read_layer, write_layer, write_partitions
 
 BUCKET = "key_bucket"
-DEFAULT_WIDTH = 100_000
+DEFAULT_WIDTH = 1_000_000  # key values per bucket: about 1,000 buckets per billion dense ids
 
 
 def key_bucket(key: Column, width: int = DEFAULT_WIDTH) -> Column:
