@@ -289,7 +289,8 @@ c AS (
       customer_id ASC NULLS LAST, {_STD.format(c='product')} ASC NULLS LAST, category ASC NULLS LAST,
       quantity ASC NULLS LAST, unit_price ASC NULLS LAST, {_DATE.format(c='order_date')} ASC NULLS LAST,
       {_STD.format(c='country')} ASC NULLS LAST, {_STD.format(c='status')} ASC NULLS LAST,
-      batch_date ASC NULLS LAST) AS rn
+      batch_date ASC NULLS LAST, product ASC NULLS LAST, order_date ASC NULLS LAST,
+      country ASC NULLS LAST, status ASC NULLS LAST) AS rn
   FROM t WHERE reason IS NULL
 )
 SELECT * FROM t WHERE reason IS NOT NULL

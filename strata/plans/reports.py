@@ -140,6 +140,9 @@ def rejected_records(records: DataFrame, rules: OrderRules = DEFAULT_RULES) -> D
     """Every raw record the cleaning step drops, with its original values and
     a reason: missing_required, status_not_allowed or duplicate.
 
+    The survivor is the cleaned row's choice; rows that tie after cleaning
+    are ordered by their raw product, order_date, country and status text.
+
     Raw rows = cleaned rows + rejected rows."""
     missing = F.lit(False)
     for c in rules.required_columns:
@@ -159,6 +162,11 @@ def rejected_records(records: DataFrame, rules: OrderRules = DEFAULT_RULES) -> D
             standardized[c] = strict_date(F.col(c))
         else:
             standardized[c] = F.col(c)
+    # Rows equal after cleaning are told apart by their raw text, so the
+    # quarantined copy is always the same one.
+    for c in candidates.columns:
+        if c in rules.text_columns or c == rules.date_column:
+            standardized[f"__raw_{c}"] = F.col(c)
     recency = rules.recency_column if rules.recency_column in candidates.columns else None
     losers = non_survivors(candidates, standardized, rules.key, recency).withColumn(
         "reason", F.lit("duplicate")

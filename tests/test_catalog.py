@@ -71,8 +71,7 @@ def tables(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-@pytest.fixture(scope="module")
-def duck(tables):
+def _duck(tables):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in os.listdir(tables):
@@ -81,6 +80,11 @@ def duck(tables):
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(tables):
+    return _duck(tables)
+
+
 def _norm(v):
     import datetime as dt
 
@@ -103,6 +107,20 @@ def test_query_matches_reference_sql(spark, tables, duck, name):
     assert got == want
 
 
+ODD_NAMES = ["cleaned", "priced", "gold", "rule_table", "duplicates", "batches", "rejected", "nulls",
+             "changes", "gold_changes", "refresh", "transitions", "op_latest", "raw_checks"]
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_odd_rows_match_reference_sql(spark, data_dir, name):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
+    query, text = PAIRS[name]
+    got = Counter(tuple(_norm(v) for v in r) for r in query(spark, odd).collect())
+    want = Counter(tuple(_norm(v) for v in r) for r in _duck(odd).sql(text).fetchall())
+    assert got == want
+
+
 def test_summary_positions_follow_revenue(spark, tables):
     rows = catalog.summary_ranked_by_revenue(spark, tables).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
