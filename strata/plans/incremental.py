@@ -17,6 +17,7 @@ the drop, not of the history.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable
@@ -30,7 +31,7 @@ from strata.operators.summary import SUMMARY_KEYS, TOTAL_COLUMNS, revenue_totals
 from strata.plans import jobs
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, OrderRules
-from strata.sources.keyed import KeyedLayer
+from strata.sources.keyed import KeyedLayer, Marker, PreparedMerge
 from strata.sources.layers import path_exists, read_layer, write_layer, write_partitions
 
 log = logging.getLogger(__name__)
@@ -70,17 +71,20 @@ def merge_drop(
     return gold_delta(result.before, result.after, rules)
 
 
-def apply_gold_delta(
+def prepare_gold_delta(
     spark: SparkSession, gold: str, delta: DataFrame, work: str, rules: OrderRules = DEFAULT_RULES
-) -> int:
-    """Add a delta to stored Gold, rewriting only the country folders it touches."""
+) -> dict | None:
+    """Stage the new Gold totals of the country folders ``delta`` touches.
+
+    Returns what :func:`commit_gold` needs (all paths and plain values, so it
+    can be recorded), or None when the delta touches nothing."""
     stage = f"{work.rstrip('/')}/gold-{uuid.uuid4().hex[:12]}"
     write_layer(delta, f"{stage}/delta")
     delta = read_layer(spark, f"{stage}/delta")
     # Touched folders: bounded by the number of countries.
     folders = [r[0] for r in delta.select(_folder_key(F.col("country"))).distinct().collect()]
     if not folders:
-        return 0
+        return None
     named = [f for f in folders if f is not None]
     in_touched = F.col("__folder").isin(named) if named else F.lit(False)
     if None in folders:
@@ -92,12 +96,25 @@ def apply_gold_delta(
     totals = combined.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
     write_layer(totals.where(F.col("order_count") > 0), f"{stage}/totals")
     fresh = read_layer(spark, f"{stage}/totals")
-    n = write_partitions(jobs.gold_files(fresh), gold, ["country"])
     present = {r[0] for r in fresh.select(_folder_key(F.col("country"))).distinct().collect()}
-    vanished = [f for f in folders if f not in present]
-    if vanished:
-        _empty_partitions(spark, gold, vanished, f"{stage}/names")
-    return n
+    return {"totals": f"{stage}/totals", "vanished": [f for f in folders if f not in present],
+            "names": f"{stage}/names"}
+
+
+def commit_gold(spark: SparkSession, gold: str, prepared: dict | None) -> None:
+    """Replace the touched Gold folders with staged totals (idempotent)."""
+    if not prepared:
+        return
+    write_partitions(jobs.gold_files(read_layer(spark, prepared["totals"])), gold, ["country"])
+    if prepared["vanished"]:
+        _empty_partitions(spark, gold, prepared["vanished"], prepared["names"])
+
+
+def apply_gold_delta(
+    spark: SparkSession, gold: str, delta: DataFrame, work: str, rules: OrderRules = DEFAULT_RULES
+) -> None:
+    """Add a delta to stored Gold, rewriting only the country folders it touches."""
+    commit_gold(spark, gold, prepare_gold_delta(spark, gold, delta, work, rules))
 
 
 def _empty_partitions(spark: SparkSession, gold: str, values: Iterable, scratch: str) -> None:
@@ -122,12 +139,40 @@ def publish_full(spark: SparkSession, silver: DataFrame, gold: str, rules: Order
     return write_layer(jobs.gold_files(totals), gold, ["country"])
 
 
+def _step_marker(spark: SparkSession, silver: KeyedLayer) -> Marker:
+    return Marker(spark, f"{silver.path}_step")
+
+
+def finish_step(spark: SparkSession, silver: KeyedLayer, gold: str) -> None:
+    """Finish an incremental step that a stop interrupted after it was staged."""
+    marker = _step_marker(spark, silver)
+    text = marker.read()
+    if text:
+        step = json.loads(text)
+        silver.commit(PreparedMerge(None, None, step["silver"]))
+        commit_gold(spark, gold, step["gold"])
+        marker.write("")
+
+
 def merge_and_refresh(
     spark: SparkSession, drop: DataFrame, silver: KeyedLayer, gold: str, work: str, rules: OrderRules = DEFAULT_RULES
 ) -> None:
-    """One incremental step: merge a drop into Silver, then update Gold by its delta."""
-    delta = merge_drop(spark, drop, silver, work, rules)
-    apply_gold_delta(spark, gold, delta, work, rules)
+    """One incremental step: merge a drop into Silver and update Gold by its delta.
+
+    Both layers' new contents are staged first and recorded in one step
+    marker; only then are Silver's buckets and Gold's folders replaced.
+    The replacements are idempotent, so a step stopped at any point is
+    completed when the next step starts, and Gold never misses a delta
+    that Silver already absorbed."""
+    finish_step(spark, silver, gold)
+    new = money_as_double(preset.price_orders(preset.filter_orders(drop, rules), rules))
+    prepared = silver.prepare(new, preset.order_survivor_ordering(new, rules), work)
+    gold_step = prepare_gold_delta(spark, gold, gold_delta(prepared.before, prepared.after, rules), work, rules)
+    marker = _step_marker(spark, silver)
+    marker.write(json.dumps({"silver": prepared.stage, "gold": gold_step}))
+    silver.commit(prepared)
+    commit_gold(spark, gold, gold_step)
+    marker.write("")
 
 
 def drop_groups(records: DataFrame, batch: str = "batch_date", step: str = "month") -> list:

@@ -32,6 +32,36 @@ def key_bucket(key: Column, width: int = DEFAULT_WIDTH) -> Column:
     return ((key - F.pmod(key, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
+class Marker:
+    """A small text file recording work that must be finished after a stop."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _fs(self):
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
+
+    def read(self) -> str:
+        fs, jpath = self._fs()
+        if not fs.exists(jpath):
+            return ""
+        stream = fs.open(jpath)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+        finally:
+            stream.close()
+
+    def write(self, text: str) -> None:
+        fs, jpath = self._fs()
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+
 @dataclass
 class MergeResult:
     """Rows of the merged keys before and after a merge (both stored)."""
@@ -40,6 +70,13 @@ class MergeResult:
     after: DataFrame
 
 
+@dataclass
+class PreparedMerge(MergeResult):
+    """A merge computed and staged but not yet moved into the layer."""
+
+    stage: str = ""
+
+
 class KeyedLayer:
     """A layer with one row per ``key``, bucketed by ``bucket_of(key)``
     (default: ranges of ``width`` integral key values)."""
@@ -50,7 +87,7 @@ class KeyedLayer:
         self.path = path.rstrip("/")
         self.key = key
         self.bucket_of = bucket_of or (lambda c: key_bucket(c, width))
-        self.marker = f"{self.path}_pending"
+        self.marker = Marker(spark, f"{self.path}_pending")
 
     def exists(self) -> bool:
         # partition-replacing writes leave no _SUCCESS marker at the root
@@ -64,47 +101,31 @@ class KeyedLayer:
         df = self.spark.read.parquet(self.path)
         return df if with_bucket else df.drop(BUCKET)
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(self.marker)
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()), marker
-
     def _finish_pending(self) -> None:
         """Complete a bucket replacement that a stop interrupted."""
-        fs, marker = self._fs()
-        if not fs.exists(marker):
-            return
-        stream = fs.open(marker)
-        try:
-            stage = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-        finally:
-            stream.close()
+        stage = self.marker.read()
         if stage:
-            write_partitions(read_layer(self.spark, stage), self.path, [BUCKET])
-            self._set_marker(None)
+            self.replace_from(stage)
+            self.marker.write("")
 
-    def _set_marker(self, stage: str | None) -> None:
-        """Record (or clear) the staged table being moved into the layer."""
-        fs, marker = self._fs()
-        out = fs.create(marker, True)
-        try:
-            out.write(bytearray((stage or "").encode("utf-8")))
-        finally:
-            out.close()
+    def replace_from(self, stage: str) -> None:
+        """Replace the buckets present in the staged table ``stage`` (idempotent)."""
+        write_partitions(read_layer(self.spark, stage), self.path, [BUCKET])
 
-    def merge(self, updates: DataFrame, ordering: Sequence[Column], work: str) -> MergeResult:
-        """Merge ``updates`` (any number of rows per key) into the layer.
+    def prepare(self, updates: DataFrame, ordering: Sequence[Column], work: str) -> PreparedMerge:
+        """Compute and stage a merge of ``updates`` without touching the layer.
 
         ``ordering`` picks the surviving row per key; ``work`` is a folder
         this run owns for staged tables."""
         self._finish_pending()
+        stage = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
         staged = updates.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
         current = self.read(with_bucket=True)
+        before = None
         if current is None:
-            # First load: nothing stored can be lost, so write in place.
-            write_partitions(merge_latest(None, staged, self.key, ordering), self.path, [BUCKET])
-            return MergeResult(None, self.read())
-        stage = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+            write_layer(merge_latest(None, staged, self.key, ordering), f"{stage}/merged")
+            merged = read_layer(self.spark, f"{stage}/merged")
+            return PreparedMerge(None, merged.drop(BUCKET), f"{stage}/merged")
         staged = staged.persist()
         try:
             # Touched buckets: at most one per key range, read to the driver to prune the scan.
@@ -113,12 +134,21 @@ class KeyedLayer:
             write_layer(merge_latest(old, staged, self.key, ordering), f"{stage}/merged")
             # The old rows of the merged keys are kept aside before their buckets are replaced.
             write_layer(old.join(staged.select(self.key), self.key, "left_semi"), f"{stage}/before")
+            before = read_layer(self.spark, f"{stage}/before").drop(BUCKET)
         finally:
             staged.unpersist()
         merged = read_layer(self.spark, f"{stage}/merged")
-        self._set_marker(f"{stage}/merged")
-        write_partitions(merged, self.path, [BUCKET])
-        self._set_marker(None)
-        before = read_layer(self.spark, f"{stage}/before").drop(BUCKET)
         after = merged.join(updates.select(self.key).distinct(), self.key, "left_semi").drop(BUCKET)
-        return MergeResult(before, after)
+        return PreparedMerge(before, after, f"{stage}/merged")
+
+    def commit(self, prepared: PreparedMerge) -> None:
+        """Move a prepared merge into the layer; a stop midway is finished on the next read."""
+        self.marker.write(prepared.stage)
+        self.replace_from(prepared.stage)
+        self.marker.write("")
+
+    def merge(self, updates: DataFrame, ordering: Sequence[Column], work: str) -> MergeResult:
+        """Prepare and commit a merge; returns the merged keys' rows before and after."""
+        prepared = self.prepare(updates, ordering, work)
+        self.commit(prepared)
+        return MergeResult(prepared.before, prepared.after)

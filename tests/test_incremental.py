@@ -87,3 +87,26 @@ def test_change_feed_state_in_any_batching(spark):
     state = latest_changes(changes.where("change_id < 4"), state=state)
     state = latest_changes(changes.where("change_id = 1"), state=state)
     assert sorted(map(tuple, current_state(state, cols).collect())) == want
+
+
+def test_step_stopped_after_staging_is_finished(spark, tmp_folder):
+    """A stop after a step is staged (Silver and Gold not yet replaced) is
+    completed on restart, and replaying the drop then changes nothing."""
+    records = _history(spark)
+    want = _rows(preset.gold_summary(preset.silver_orders(records)))
+    silver = incremental.silver_layer(spark, f"{tmp_folder}/silver")
+    gold = f"{tmp_folder}/gold"
+    first = records.where("batch_date < date'2024-01-04'")
+    rest = records.where("batch_date >= date'2024-01-04'")
+    incremental.merge_and_refresh(spark, first, silver, gold, f"{tmp_folder}/work")
+    # Stage the next step and record it, as a run stopped right before replacing would leave it.
+    new = preset.silver_orders(rest)
+    prepared = silver.prepare(new, preset.order_survivor_ordering(new), f"{tmp_folder}/work")
+    gold_step = incremental.prepare_gold_delta(
+        spark, gold, incremental.gold_delta(prepared.before, prepared.after), f"{tmp_folder}/work")
+    import json
+
+    incremental._step_marker(spark, silver).write(json.dumps({"silver": prepared.stage, "gold": gold_step}))
+    incremental.merge_and_refresh(spark, rest, silver, gold, f"{tmp_folder}/work")
+    assert _rows(jobs.read_gold_exact(spark, gold)) == want
+    assert _rows(silver.read()) == _rows(preset.silver_orders(records))

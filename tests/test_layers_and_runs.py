@@ -102,7 +102,7 @@ def test_keyed_layer_finishes_interrupted_replacement(spark, tmp_folder):
     layer.merge(spark.createDataFrame([(1, 1), (2, 1)], "k long, v int"), order, f"{tmp_folder}/w")
     staged = spark.createDataFrame([(1, 7, 0), (2, 1, 0)], "k long, v int, key_bucket long")
     write_layer(staged, f"{tmp_folder}/stage")
-    layer._set_marker(f"{tmp_folder}/stage")
+    layer.marker.write(f"{tmp_folder}/stage")
     assert dict(map(tuple, layer.read().collect())) == {1: 7, 2: 1}
 
 
