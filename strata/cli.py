@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         if needs_source:
             c.add_argument("--source", required=True, help="CSV landing folder or Parquet records")
         if name == "backfill":
-            c.add_argument("--step", default="month", choices=("day", "month", "quarter"))
+            c.add_argument("--step", default="month", choices=("day", "month", "quarter", "year"))
     return p
 
 

@@ -176,7 +176,7 @@ def merge_and_refresh(
 
 
 def drop_groups(records: DataFrame, batch: str = "batch_date", step: str = "month") -> list:
-    """The drop days grouped into steps (``day``, ``month`` or ``quarter``), ascending.
+    """The drop days grouped into steps (``day``, ``month``, ``quarter`` or ``year``), ascending.
 
     Only the distinct days are read to the driver (one per day of history)."""
     days = sorted(r[0] for r in records.select(batch).distinct().collect())
@@ -184,7 +184,7 @@ def drop_groups(records: DataFrame, batch: str = "batch_date", step: str = "mont
         return [[d] for d in days]
     groups: dict = {}
     for d in days:
-        part = d.month if step == "month" else (d.month - 1) // 3
+        part = {"month": d.month, "quarter": (d.month - 1) // 3, "year": 0}[step]
         groups.setdefault((d.year, part), []).append(d)
     return [groups[k] for k in sorted(groups)]
 

@@ -181,13 +181,14 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the whole history step by step into Silver and Gold, stopping
-    once part-way and resuming from the recorded progress."""
+    """Replay the whole history a calendar year of drops at a time into
+    Silver and Gold, stopping once part-way and resuming from the recorded
+    progress."""
     records = _records(spark, tables_dir)
     root = run_folder(spark, "backfill")
-    steps = len(_history_steps(records))  # one step per quarter of drop days
-    incremental.backfill(spark, records, root, stop_after=max(1, steps // 2))
-    gold = incremental.backfill(spark, records, root)
+    steps = len(incremental.drop_groups(records, step="year"))
+    incremental.backfill(spark, records, root, step="year", stop_after=max(1, steps // 2))
+    gold = incremental.backfill(spark, records, root, step="year")
     return jobs.read_gold_exact(spark, gold)
 
 
