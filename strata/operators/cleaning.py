@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import standardize, strict_date
+from strata.workspace import shared_folder
 
 
 def drop_missing_required(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -94,7 +95,8 @@ def non_survivors(
     their original values.
 
     ``standardized`` maps column names to the expressions the survivor
-    ordering compares (the values after cleaning).  Every row gets a row id;
+    ordering compares (the values after cleaning).  Every row gets a row id
+    (materialised once with a checkpoint, an action);
     the survivor of each key is found by a min-aggregate over
     (ordering struct, row id), which Spark combines map-side, so a key with
     millions of copies never gathers in one task; the losers are the rows
@@ -102,7 +104,11 @@ def non_survivors(
     key skew).
     """
     rid = "__rid"
-    with_id = candidates.withColumn(rid, F.monotonically_increasing_id())
+    # The ids are used twice (survivor choice and anti join), so they are
+    # written once: recomputing them from an input whose row order can vary
+    # (a round-robin repartition, say) would give different ids.
+    shared_folder(candidates.sparkSession)
+    with_id = candidates.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
     ordered = with_id.select(
         F.col(key), F.col(rid), *[expr.alias(name) for name, expr in standardized.items()]
     )

@@ -28,7 +28,6 @@ def _build_all(raw):
         preset.orders_cleaning_audit(raw),
         reports.revenue_rollup(priced),
         reports.customer_revenue_summary(priced),
-        reports.rejected_records(raw),
         reports.status_transitions(raw.withColumn("ingested_at", F.current_timestamp())),
     ]
 
@@ -54,8 +53,9 @@ def test_results_ignore_partitioning(raw):
     def rows(df):
         return sorted(map(repr, df.collect()))
 
-    for a, b in zip(_build_all(raw)[:8], _build_all(raw.repartition(7))[:8]):
+    for a, b in zip(_build_all(raw)[:7], _build_all(raw.repartition(7))[:7]):
         assert rows(a) == rows(b)
+    assert rows(reports.rejected_records(raw)) == rows(reports.rejected_records(raw.repartition(7)))
 
 
 def test_dedupe_and_top_n_limit_before_the_shuffle(spark, raw):
