@@ -186,10 +186,12 @@ def arrival_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records the cleaning step drops, with the reason, kept in a
     quarantine folder and read back."""
-    folder = run_folder(spark, "rejected-orders")
-    path = f"{folder}/quarantine"
-    reports.rejected_records(_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    from strata.plans.jobs import LayerPaths
+    from strata.sources.layers import write_layer
+
+    paths = LayerPaths.under(run_folder(spark, "rejected-orders"))
+    write_layer(reports.rejected_records(_records(spark, tables_dir)), paths.quarantine)
+    return spark.read.parquet(paths.quarantine)
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

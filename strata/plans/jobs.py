@@ -49,6 +49,11 @@ class LayerPaths:
         root = root.rstrip("/")
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold")
 
+    @property
+    def quarantine(self) -> str:
+        """Where rejected input is kept: a folder beside Bronze."""
+        return self.bronze.rsplit("/", 1)[0] + "/quarantine"
+
 
 def read_csv_orders(spark: SparkSession, source: str) -> DataFrame:
     """Read CSV drop files with the declared nine-column order schema."""

@@ -108,11 +108,10 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines that do not fit the declared schema, quarantined next to Bronze."""
-    folder = run_folder(spark, "csv-malformed")
+    paths = jobs.LayerPaths.under(run_folder(spark, "csv-malformed"))
     tagged = csv_files.classify_lines(_lines(spark, tables_dir), RAW_ORDER_SCHEMA)
-    path = f"{folder}/quarantine"
-    write_layer(tagged.where(F.col("reason").isNotNull()), path)
-    return spark.read.parquet(path)
+    write_layer(tagged.where(F.col("reason").isNotNull()), paths.quarantine)
+    return spark.read.parquet(paths.quarantine)
 
 
 def csv_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
