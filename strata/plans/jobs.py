@@ -27,7 +27,7 @@ from strata.operators.summary import revenue_totals, summary_from_totals
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, GOLD_SCHEMA, OrderRules
 from strata.sources.csv_files import read_csv_text, strict_types
-from strata.sources.layers import read_layer, write_layer
+from strata.sources.layers import read_layer, write_layer, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -203,8 +203,6 @@ def ingest_drops(records: DataFrame, bronze: str, batch: str = "batch_date") ->
 
     Only the days present in ``records`` are replaced (dynamic overwrite),
     so re-ingesting a day replaces that day and leaves the others alone."""
-    from strata.sources.layers import write_partitions
-
     n = write_partitions(records, bronze, [batch])
     log.info("bronze: %d rows ingested into the day folders of %s", n, bronze)
     return n
