@@ -32,7 +32,13 @@ from strata.plans import jobs
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, OrderRules
 from strata.sources.keyed import KeyedLayer, Marker, PreparedMerge
-from strata.sources.layers import path_exists, read_layer, write_layer, write_partitions
+from strata.sources.layers import (
+    path_exists,
+    read_layer,
+    write_layer,
+    write_layer_observing,
+    write_partitions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -79,12 +85,13 @@ def prepare_gold_delta(
     Returns what :func:`commit_gold` needs (all paths and plain values, so it
     can be recorded), or None when the delta touches nothing."""
     stage = f"{work.rstrip('/')}/gold-{uuid.uuid4().hex[:12]}"
-    write_layer(delta, f"{stage}/delta")
-    delta = read_layer(spark, f"{stage}/delta")
-    # Touched folders: bounded by the number of countries.
-    folders = [r[0] for r in delta.select(_folder_key(F.col("country"))).distinct().collect()]
+    # Touched folders are gathered while the delta is written; they are
+    # bounded by the number of countries.
+    seen = write_layer_observing(delta, f"{stage}/delta", *_folder_metrics())
+    folders = _folder_list(seen)
     if not folders:
         return None
+    delta = read_layer(spark, f"{stage}/delta")
     named = [f for f in folders if f is not None]
     in_touched = F.col("__folder").isin(named) if named else F.lit(False)
     if None in folders:
@@ -94,13 +101,24 @@ def prepare_gold_delta(
         old = jobs.read_gold_totals(spark, gold).where(in_touched).drop("__folder")
         combined = old.unionByName(delta)
     totals = combined.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
-    write_layer(totals.where(F.col("order_count") > 0), f"{stage}/totals")
-    fresh = read_layer(spark, f"{stage}/totals")
-    present = {r[0] for r in fresh.select(_folder_key(F.col("country"))).distinct().collect()}
+    kept = write_layer_observing(totals.where(F.col("order_count") > 0), f"{stage}/totals", *_folder_metrics())
+    present = set(_folder_list(kept))
     return {"totals": f"{stage}/totals", "vanished": [f for f in folders if f not in present],
             "names": f"{stage}/names"}
 
 
+def _folder_metrics():
+    key = _folder_key(F.col("country"))
+    return (F.collect_set(key).alias("folders"), F.max(F.when(key.isNull(), 1).otherwise(0)).alias("null_folder"))
+
+
+def _folder_list(metrics: dict) -> list:
+    folders = list(metrics.get("folders") or [])
+    if metrics.get("null_folder"):
+        folders.append(None)
+    return folders
+
+
 def commit_gold(spark: SparkSession, gold: str, prepared: dict | None) -> None:
     """Replace the touched Gold folders with staged totals (idempotent)."""
     if not prepared:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,16 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> i
     return int(obs.get["rows"])
 
 
+def write_layer_observing(df: DataFrame, path: str, *metrics: Column) -> dict:
+    """Replace the layer at ``path`` with ``df`` and return ``metrics``
+    (aggregate expressions, e.g. a bounded ``collect_set``) computed while
+    writing, plus ``rows``, without a second pass over the data."""
+    obs = Observation("layer_write_metrics")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
+    observed.write.mode("overwrite").parquet(path)
+    return dict(obs.get)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
