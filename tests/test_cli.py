@@ -20,3 +20,16 @@ def test_cli_jobs(spark, tmp_folder):
 def test_cli_staged_run_failure(spark, tmp_folder):
     landing = _land(spark, tmp_folder, edge_rows())
     assert run(["staged-run", "--root", f"{tmp_folder}/l", "--source", landing], spark) == 2
+
+
+def test_cli_backfill_equals_full_gold(spark, tmp_folder):
+    from strata.plans import orders as preset
+    from tests.test_incremental import _history, _rows
+
+    records = _history(spark)
+    src = f"{tmp_folder}/records"
+    records.write.parquet(src)
+    root = f"{tmp_folder}/layers"
+    assert run(["backfill", "--root", root, "--source", src, "--step", "day"], spark) == 0
+    want = _rows(preset.gold_summary(preset.silver_orders(records)))
+    assert _rows(jobs.read_gold_exact(spark, f"{root}/gold")) == want
