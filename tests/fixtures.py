@@ -1,7 +1,5 @@
 """Small order tables built by the tests (all values are made up)."""
 
-from decimal import Decimal
-
 from strata.plans.orders import RAW_ORDER_SCHEMA
 
 SAMPLE_SCHEMA = (
@@ -59,6 +57,3 @@ EDGE_GOLD = {
     (None, "PEN", "Accessories"): (None, None, 1, None),
 }
 
-
-def money(x) -> Decimal:
-    return Decimal(str(x))
