@@ -1,9 +1,9 @@
 """Token ids of a corpus in grammar-compressed shards.
 
-Documents are tokenised in id order and cut into shards of about a million
-tokens.  Re-Pair compresses a shard: frequent pairs of neighbouring symbols
-are replaced by new symbols, again and again, and the shard keeps the rules
-with the number of tokens each one expands to.  With the position of every
+Documents are tokenised in id order and cut into shards of about half a
+million tokens.  Re-Pair compresses a shard: frequent pairs of neighbouring
+symbols are replaced by new symbols, again and again, and the shard keeps
+the rules with the number of tokens each one expands to.  With the position of every
 document in the compressed sequence, one document can be decoded without
 the rest of its shard.
 """
@@ -23,11 +23,11 @@ from tokenizers import Tokenizer
 
 from strata.llm.texts import in_chunks
 
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 SYMBOLS = 1 << 16  # ids and rules together, so that a symbol takes two bytes
 ROUNDS = 4
 MIN_COUNT = 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 
 SHARDS = (
     "part int, shard int, part_start long, n_tokens long, docs array<long>, doc_tokens array<int>, "
@@ -43,7 +43,9 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already keep all cores busy
         self.tokenizer = Tokenizer.from_str(definition)
+        self.folds_case = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.clear()
 
     def clear(self) -> None:
@@ -55,10 +57,13 @@ class WordTokenizer:
         """All ids, with ``end`` after each text, and the number of ids of each text."""
         if len(self.known) > CACHED_WORDS:
             self.clear()
-        words = [text.split() for text in texts]
+        # Lower case would hide the name of a special token, which begins with "<|".
+        words = [(t.lower() if self.folds_case and b"<|" not in t else t).split() for t in texts]
         new = list(set(chain.from_iterable(words)) - self.known.keys())
-        coded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        coded = [c.ids for c in coded]
+        coded = self.tokenizer.encode_batch_fast(
+            [word.decode("utf-8", "replace") for word in new], add_special_tokens=False
+        )
+        coded = [word.ids for word in coded]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), dtype=np.uint32)])
         sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
@@ -78,6 +83,10 @@ def gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return values[moved + np.arange(len(moved))]
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint32(2654435761)) >> np.uint32(12)
+
+
 def compress(
     ids: np.ndarray, starts: np.ndarray, end: int, first_rule: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -99,16 +108,22 @@ def compress(
         chosen = np.sort(found[best[counts[best] >= MIN_COUNT]])
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        places = np.flatnonzero(inner & (chosen[rule] == pairs))
+        # A table of hashes leaves few pairs to look up.
+        likely = np.zeros(1 << 20, dtype=bool)
+        likely[_slot(chosen)] = True
+        places = np.flatnonzero(inner & likely[_slot(pairs)])
+        rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
+        hit = chosen[rule] == pairs[places]
+        places, rule = places[hit], rule[hit]
         opens = np.diff(places, prepend=-2) > 1
         run = np.maximum.accumulate(np.where(opens, places, 0))
-        places = places[(places - run) % 2 == 0]
+        apart = (places - run) % 2 == 0
+        places, rule = places[apart], rule[apart]
         number = first_rule + len(rules)
         new = np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1)
         tokens[number : number + len(new)] = tokens[new[:, 0]] + tokens[new[:, 1]]
         rules = np.concatenate([rules, new])
-        sequence[places] = number + rule[places]
+        sequence[places] = number + rule
         kept = np.ones(len(sequence), dtype=bool)
         kept[places + 1] = False
         starts = np.concatenate([[0], np.cumsum(kept)])[starts]
