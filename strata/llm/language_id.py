@@ -37,12 +37,12 @@ def fit_languages(
     """Languages and the log-probabilities of the trigram cells in each.
 
     Fitted on about ``max_texts`` texts of each language, chosen by a hash
-    of the key.
+    of the key.  Without any known language there is nothing to choose from.
     """
     counts = df.where(F.col(lang).isNotNull()).groupBy(lang).count().orderBy(lang).collect()
     languages = [row[0] for row in counts]
     if not languages:
-        raise ValueError("no text has a language to learn from")
+        return [], np.zeros((0, CELLS))
     chosen = F.lit(False)
     for number, row in enumerate(counts):
         share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_texts / row["count"]))
@@ -114,9 +114,11 @@ def fuse_evidence(df: DataFrame, languages: list[str], strength: float = 5.0) ->
 
     A host's expected languages leave out the row itself, so a page does
     not confirm its own guess.  ``strength`` is the number of texts that a
-    parent group's shares count for.
+    parent group's shares count for.  Without languages both are null.
     """
     size = len(languages)
+    if not size:
+        return df.select("*", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     rows = stored(
         df.withColumn("belief", _softmax(F.col("evidence")))
         .withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
@@ -137,8 +139,8 @@ def fuse_evidence(df: DataFrame, languages: list[str], strength: float = 5.0) ->
 
     def trust(total: Column) -> Column:
         """Log-likelihood of a declaration or suffix in each language, apart from a common factor."""
-        return F.zip_with(total, F.zip_with(each, shares, lambda n, p: F.struct(n.alias("n"), p.alias("p"))),
-                          lambda t, c: F.log((t + strength * c["p"]) / (c["n"] + strength)))
+        known = F.zip_with(each, shares, lambda n, p: F.struct(n.alias("n"), p.alias("p")))
+        return F.zip_with(total, known, lambda t, c: F.log((t + strength * c["p"]) / (c["n"] + strength)))
 
     for name in ("declared", "suffix", "site", "host"):
         groups = _totals(rows.where(F.col(name) != ""), [name], size).withColumnRenamed("total", f"{name}_total")

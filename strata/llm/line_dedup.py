@@ -64,7 +64,8 @@ class LineIndex:
 
     def _merge(self, runs: list[str]) -> DataFrame:
         # Read as plain files: a union of bucketed tables may be summed without lining up their buckets.
-        merged = self.spark.read.parquet(*[f"{self.folder}/{run}" for run in runs])
+        schema = self.spark.table(runs[0]).schema
+        merged = self.spark.read.schema(schema).parquet(*[f"{self.folder}/{run}" for run in runs])
         return merged.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
     def _write(self, rows: DataFrame, level: int) -> None:

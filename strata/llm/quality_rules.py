@@ -72,24 +72,33 @@ class VoteModel:
 
 
 def fit_votes(
-    names: list[str], patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, smoothing: float = 1.0
+    names: list[str],
+    patterns: np.ndarray,
+    counts: np.ndarray,
+    rounds: int = 200,
+    smoothing: float = 1.0,
+    trust: float = 0.95,
 ) -> VoteModel:
     """Estimate the vote model from distinct vote patterns and their document counts.
 
     Each round estimates how often a rule votes on good and on bad
     documents, which gives its accuracy, and from that the posterior of
-    every pattern.  The first posterior doubts every document with a vote to drop.  An
+    every pattern, which then counts for its likelier class.  The first posterior doubts every document with a vote to drop.  An
     abstention carries no weight.  ``smoothing`` adds that many imagined
     documents with and without a vote, so a rare vote never decides alone.
+    As a prior, each vote counts once more as right with probability
+    ``trust``; without it the two classes could change places.
     """
     if not len(patterns):
         return VoteModel(0.0, dict.fromkeys(names, 0.0))
     voted = (patterns != 0).astype(float)
     good = np.where(patterns.min(axis=1) < 0, 0.1, 0.9)
+    right = np.where(patterns.sum(axis=0) > 0, trust, 1 - trust)
+    prior_votes = np.stack([right, 1 - right]) * (counts @ voted)
     for _ in range(rounds):
-        mass = np.stack([good * counts, (1 - good) * counts])
+        mass = np.stack([good > 0.5, good <= 0.5]) * counts
         size = mass.sum(axis=1)
-        rates = (mass @ voted + smoothing) / (size[:, None] + 2 * smoothing)
+        rates = (mass @ voted + prior_votes + smoothing) / (size[:, None] + prior_votes + 2 * smoothing)
         weights = np.log(rates[0] / rates[1])
         prior = np.log((size[0] + smoothing) / (size[1] + smoothing))
         new = 1 / (1 + np.exp(-np.clip(prior + voted @ weights, -500, 500)))

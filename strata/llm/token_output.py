@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -76,6 +77,12 @@ class WordTokenizer:
         return np.insert(ids, stops, end), np.diff(stops, prepend=0) + 1
 
 
+@cache
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks start with the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The runs values[start:end] one after another."""
     sizes = ends - starts
@@ -179,7 +186,7 @@ def write_tokens(
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = WordTokenizer(definition)
+        coder = word_tokenizer(definition)
         number = start = held = 0
         docs, parts, counts = [], [], []
 
