@@ -184,27 +184,38 @@ def run_gate(df: DataFrame, rules: Sequence[Rule], layer: str) -> list[Row]:
     return rows
 
 
-def rules_from_table(df: DataFrame, rule_set: str | None = None, max_rules: int = 10_000) -> list[Rule]:
-    """Load rules from a rule table (rule_id, rule_set, position, check_name,
-    column_name, threshold, accepted_values).  Rule tables are configuration,
-    so they are read to the driver, with a size check."""
-    if rule_set is not None:
-        df = df.where(F.col("rule_set") == rule_set)
-    rows = df.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table holds more than {max_rules} rules")
-    return [
-        Rule(
-            position=r["position"],
-            check_name=r["check_name"],
-            column_name=r["column_name"],
-            threshold=r["threshold"],
-            accepted_values=tuple(r["accepted_values"]) if r["accepted_values"] is not None else None,
-            rule_id=r["rule_id"],
-            rule_set=r["rule_set"],
-        )
-        for r in sorted(rows, key=lambda r: (r["rule_set"], r["position"], r["rule_id"]))
+def rule_table_quality(df: DataFrame, rules: DataFrame, per_pass: int = 200) -> DataFrame:
+    """The report of :func:`quality_report` for a table of rules of any length.
+
+    ``rules`` has rule_id, rule_set, position, check_name, column_name,
+    threshold and accepted_values.  Many rules share what they measure, so
+    only the distinct measures are read; ``per_pass`` of them are computed
+    in one pass over ``df`` and joined back to the rules.
+    """
+    measure = ["check_name", "column_name", "accepted_values"]
+    measures = rules.select(*measure).distinct().collect()
+    if not measures:
+        raise ValueError("no rules given")
+    numbered = [
+        Rule(i, m.check_name, m.column_name, 0, None if m.accepted_values is None else tuple(m.accepted_values))
+        for i, m in enumerate(measures)
     ]
+    observed = quality_report(df, numbered[:per_pass]).select("position", "observed")
+    for start in range(per_pass, len(numbered), per_pass):
+        more = quality_report(df, numbered[start : start + per_pass]).select("position", "observed")
+        observed = observed.unionByName(more)
+    schema = T.StructType([T.StructField("number", T.IntegerType()), *(rules.schema[name] for name in measure)])
+    named = df.sparkSession.createDataFrame([(i, *m) for i, m in enumerate(measures)], schema)
+    found = named.join(observed.withColumnRenamed("position", "number"), "number").select(
+        *[F.col(name).alias(f"__{name}") for name in measure], "observed"
+    )
+    same = F.lit(True)
+    for name in measure:
+        same = same & F.col(name).eqNullSafe(F.col(f"__{name}"))
+    unlimited = (F.col("check_name") == "min_rows") & F.col("threshold").isNull()
+    found_rules = rules.join(found, same).withColumn("observed", F.when(~unlimited, F.col("observed")))
+    report = found_rules.select(*[f.name for f in REPORT_SCHEMA if f.name != "passed"])
+    return report.withColumn("passed", rule_passed(F.col("check_name"), F.col("observed"), F.col("threshold")))
 
 
 def offending_values(df: DataFrame, column: str, accepted: Sequence[str], count_name: str = "row_count") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleaning import distinct_values
 from strata.operators.ordering import add_positions
-from strata.operators.quality import offending_values, quality_report, rules_from_table, with_first_failure
+from strata.operators.quality import offending_values, quality_report, rule_table_quality, with_first_failure
 from strata.operators.summary import revenue_ordering
 from strata.functions import strict_date
 from strata.operators import profiling
@@ -99,10 +99,10 @@ def silver_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rule of the rule table evaluated in one pass over priced orders."""
-    rules = rules_from_table(read_table(spark, tables_dir, "quality_rules"))
+    """Every rule of the rule table evaluated over priced orders."""
+    rules = read_table(spark, tables_dir, "quality_rules")
     silver = preset.price_orders(preset.clean_orders(_records(spark, tables_dir)))
-    report = with_first_failure(quality_report(silver, rules))
+    report = with_first_failure(rule_table_quality(silver, rules))
     return report.select(
         "rule_id", "rule_set", "position", "check_name", "column_name", "observed", "passed", "first_failure"
     )

@@ -184,7 +184,7 @@ def gated_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderR
         silver_df.unpersist()
     enforce([r for r in rows if r["position"] == guard_pos], "gold")
     publish(spark, paths.silver, paths.gold, rules)
-    return read_gold(spark, paths.gold)
+    return read_gold_exact(spark, paths.gold)
 
 
 def staged_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
@@ -195,7 +195,7 @@ def staged_run(spark: SparkSession, source: str, paths: LayerPaths, rules: Order
     refine(spark, paths.bronze, paths.silver, rules)
     check_stored_silver(spark, paths.silver, rules)
     publish(spark, paths.silver, paths.gold, rules)
-    return read_gold(spark, paths.gold)
+    return read_gold_exact(spark, paths.gold)
 
 
 def ingest_drops(records: DataFrame, bronze: str, batch: str = "batch_date") -> int:

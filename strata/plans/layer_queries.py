@@ -6,23 +6,19 @@ Each run gets its own folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.changes import change_ordering, current_state
-from strata.operators.quality import QualityCheckError
 from strata.plans import incremental, jobs
 from strata.plans import orders as preset
-from strata.plans.orders import GOLD_SCHEMA, RAW_ORDER_SCHEMA
+from strata.plans.orders import RAW_ORDER_SCHEMA
 from strata.sources import csv_files
 from strata.sources.keyed import KeyedLayer
-from strata.sources.layers import path_exists, read_layer, write_layer
+from strata.sources.layers import read_layer, write_layer
 from strata.sources.tables import read_table
 from strata.workspace import run_folder
 
-log = logging.getLogger(__name__)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,31 +115,20 @@ def csv_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_files.validate_files(_lines(spark, tables_dir), RAW_ORDER_SCHEMA)
 
 
-def _gold_after(spark: SparkSession, paths: jobs.LayerPaths, run) -> DataFrame:
-    try:
-        return run()
-    except QualityCheckError as err:
-        log.error("run stopped: %s", err)
-        if path_exists(spark, f"{paths.gold}/_SUCCESS"):
-            return jobs.read_gold(spark, paths.gold)
-        return spark.createDataFrame([], GOLD_SCHEMA)
-
-
 def orders_gated_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The direct gated run over the CSV drops; returns Gold after the run
-    (no rows when a check stopped it, since this run folder had no Gold)."""
+    """The direct gated run over the CSV drops; returns Gold, or raises the failed check."""
     folder = run_folder(spark, "gated-run")
     landing = land_csv_drops(spark, tables_dir, folder)
     paths = jobs.LayerPaths.under(folder)
-    return _gold_after(spark, paths, lambda: jobs.gated_run(spark, landing, paths))
+    return jobs.gated_run(spark, landing, paths)
 
 
 def orders_staged_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staged daily run over the CSV drops; returns Gold after the run."""
+    """The staged daily run over the CSV drops; returns Gold, or raises the failed check."""
     folder = run_folder(spark, "staged-run")
     landing = land_csv_drops(spark, tables_dir, folder)
     paths = jobs.LayerPaths.under(folder)
-    return _gold_after(spark, paths, lambda: jobs.staged_run(spark, landing, paths))
+    return jobs.staged_run(spark, landing, paths)
 
 
 def _history_steps(records: DataFrame) -> list:

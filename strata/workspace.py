@@ -8,7 +8,6 @@ setting gets a fresh private folder, registered as its checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,11 +32,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of ``name`` under the shared folder."""
+    """Path of a new folder for one run of ``name`` under the shared folder; the first write creates it."""
     base = shared_folder(spark)
-    path = f"{base}/strata-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/strata-runs/{name}-{uuid.uuid4().hex[:12]}"

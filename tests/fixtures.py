@@ -1,4 +1,4 @@
-"""Small order tables built by the tests (all values are made up)."""
+"""Small order tables for the tests: six sample orders and made-up edge cases."""
 
 from strata.plans.orders import RAW_ORDER_SCHEMA
 

@@ -158,3 +158,17 @@ def test_gated_run_guard_keeps_gold(spark, tmp_folder):
         jobs.gated_run(spark, landing, paths, rules)
     assert err.value.layer == "gold"
     assert path_exists(spark, paths.silver) and not path_exists(spark, paths.gold)
+
+
+def test_runs_keep_a_blank_country_apart_from_a_missing_one(spark, tmp_folder):
+    landing = f"{tmp_folder}/landing"
+    header = ",".join(f.name for f in RAW_ORDER_SCHEMA.fields[:9])
+    lines = [
+        header,
+        '1,1,Pen,Home,1,2.0,2024-01-01,"  ",Completed',
+        "2,1,Pen,Home,1,3.0,2024-01-01,,Completed",
+    ]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(landing)
+    paths = jobs.LayerPaths.under(f"{tmp_folder}/run")
+    gold = {r.country: r.total_revenue for r in jobs.gated_run(spark, landing, paths, OrderRules(min_rows=1)).collect()}
+    assert gold == {"": 2.0, None: 3.0}

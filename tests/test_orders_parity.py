@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import orders as preset
 from tests.fixtures import EDGE_GOLD, SAMPLE_ROWS, SAMPLE_SCHEMA, edge_rows
@@ -15,50 +14,16 @@ def sample(spark):
     return spark.createDataFrame(SAMPLE_ROWS, SAMPLE_SCHEMA)
 
 
-def test_null_status_removed(sample):
-    cleaned = preset.clean_orders(sample)
-    assert cleaned.where(F.col("status").isNull()).count() == 0
-
-
-def test_duplicates_removed(sample):
-    cleaned = preset.clean_orders(sample)
-    assert cleaned.count() == cleaned.select("order_id").distinct().count()
-
-
-def test_text_standardized(sample):
-    rows = preset.clean_orders(sample).collect()
-    for r in rows:
-        assert r.product == r.product.upper().strip()
-        assert r.country == r.country.upper().strip()
-        assert r.status == r.status.upper().strip()
-
-
-def test_row_count(sample):
-    assert preset.clean_orders(sample).count() == 4
-
-
-def test_revenue_columns_added(sample):
+def test_sample_silver(sample):
     priced = preset.price_orders(preset.clean_orders(sample))
-    for c in ("total_revenue", "discount", "net_revenue"):
-        assert c in priced.columns
-
-
-def test_electronics_discount(sample):
-    r = preset.price_orders(preset.clean_orders(sample)).where("order_id = 1001").first()
-    assert r.total_revenue == Decimal("1998")
-    assert r.discount == Decimal("199.8")
-    assert r.net_revenue == Decimal("1798.20")
-
-
-def test_no_discount_outside_category(sample):
-    r = preset.price_orders(preset.clean_orders(sample)).where("order_id = 1003").first()
-    assert r.discount == 0
-    assert r.net_revenue == Decimal("147.00")
-
-
-def test_no_negative_net_revenue(sample):
-    priced = preset.price_orders(preset.clean_orders(sample))
-    assert priced.where(F.col("net_revenue") < 0).count() == 0
+    columns = ["order_id", "product", "country", "status", "total_revenue", "discount", "net_revenue"]
+    assert {tuple(r) for r in priced.select(*columns).collect()} == {
+        (1001, "LAPTOP", "INDIA", "COMPLETED", Decimal("1998"), Decimal("199.8"), Decimal("1798.2")),
+        (1002, "PHONE", "USA", "CANCELLED", Decimal("499"), Decimal("49.9"), Decimal("449.1")),
+        (1003, "KEYBOARD", "UK", "PENDING", Decimal("147"), Decimal("0"), Decimal("147")),
+        (1005, "MONITOR", "CANADA", "COMPLETED", Decimal("398"), Decimal("0"), Decimal("398")),
+    }
+    assert priced.count() == 4
 
 
 def test_sample_gold(sample):

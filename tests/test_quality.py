@@ -8,6 +8,7 @@ from strata.operators.quality import (
     enforce,
     offending_values,
     quality_report,
+    rule_table_quality,
     run_gate,
     with_first_failure,
 )
@@ -113,3 +114,18 @@ def test_first_failure_per_rule_set(spark):
     got = {r.rule_id: r.first_failure for r in with_first_failure(quality_report(df, rules)).collect()}
     assert got == {1: True, 2: False, 3: False, 4: True}
     assert enforce([], "x") is None
+
+
+def test_rule_table_of_any_length_is_reported_whole(spark):
+    rules = spark.range(12_000).selectExpr(
+        "id AS rule_id",
+        "'big' AS rule_set",
+        "CAST(id AS INT) AS position",
+        "'min_rows' AS check_name",
+        "CAST(NULL AS STRING) AS column_name",
+        "id AS threshold",
+        "CAST(NULL AS ARRAY<STRING>) AS accepted_values",
+    )
+    report = rule_table_quality(spark.range(100), rules)
+    assert report.count() == 12_000
+    assert report.where("passed").count() == 101
