@@ -83,8 +83,9 @@ def fit_votes(
 
     Each round estimates how often a rule votes on good and on bad
     documents, which gives its accuracy, and from that the posterior of
-    every pattern, which then counts for its likelier class.  The first posterior doubts every document with a vote to drop.  An
-    abstention carries no weight.  ``smoothing`` adds that many imagined
+    every pattern, which then counts for its likelier class.  The first
+    posterior doubts every document with a vote to drop.  An abstention
+    carries no weight.  ``smoothing`` adds that many imagined
     documents with and without a vote, so a rare vote never decides alone.
     As a prior, each vote counts once more as right with probability
     ``trust``; without it the two classes could change places.

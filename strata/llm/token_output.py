@@ -60,7 +60,7 @@ class WordTokenizer:
             self.clear()
         # Lower case would hide the name of a special token, which begins with "<|".
         words = [(t.lower() if self.folds_case and b"<|" not in t else t).split() for t in texts]
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
+        new = [word for word in set(chain.from_iterable(words)) if word not in self.known]
         coded = self.tokenizer.encode_batch_fast(
             [word.decode("utf-8", "replace") for word in new], add_special_tokens=False
         )
