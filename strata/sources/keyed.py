@@ -1,8 +1,8 @@
 """A Parquet layer keyed by one column and kept current by merges.
 
 Rows are stored in ``key_bucket=<n>`` folders, a bucket being a range of
-key values (``key div width``).  Keys that arrive together, such as the
-orders of one day, are close in value, so a merge can leave the other buckets alone.
+key values (``key div width``).  Where keys that arrive together are close
+in value, a merge leaves most buckets alone; scattered keys touch them all.
 A merge reads only the touched buckets, keeps one row per key, stages the
 new contents of those buckets as a written table and then replaces just
 those folders (dynamic partition overwrite); other buckets are never read
