@@ -1,18 +1,17 @@
 """Incremental maintenance: merge daily drops into Silver, update Gold by deltas.
 
 Silver is a :class:`~strata.sources.keyed.KeyedLayer` on ``order_id``.
-Merging a drop cleans it with the Silver rules, keeps its best row per
-order and lets it replace the stored row when it wins the survivor
-ordering (later ``ingested_at``, ties by the other columns).  The merge is
-idempotent and order-independent, so the merged Silver equals a full
-rebuild whatever the grouping of drops, replays or restarts.  Only the
-key buckets a drop touches are read and rewritten.
+Merging a drop cleans it with the Silver rules and appends its best row per
+order; a stored row is replaced when the new one wins the survivor ordering
+(later ``ingested_at``, ties by the other columns).  The merge is idempotent
+and order-independent, so the merged Silver equals a full rebuild whatever
+the grouping of drops, replays or restarts.
 
 Gold is stored with additive totals.  A drop changes Gold by the totals
 of its orders' new rows minus those of their old rows; only the groups
 and country folders that delta touches are rewritten, and a group whose
-count drops to zero disappears.  The cost of a step follows the size of
-the drop, not of the history.
+count drops to zero disappears.  A step writes as much as its drop and the
+touched countries hold; of the history it only reads the drop's orders.
 """
 
 from __future__ import annotations
@@ -26,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.changes import change_ordering
 from strata.operators.pricing import money_as_double
 from strata.operators.summary import SUMMARY_KEYS, TOTAL_COLUMNS, revenue_totals
 from strata.plans import jobs
 from strata.plans import orders as preset
+from strata.plans.jobs import silver_layer
 from strata.plans.orders import DEFAULT_RULES, OrderRules
-from strata.sources.keyed import KeyedLayer, Marker, PreparedMerge
+from strata.sources.keyed import KeyedLayer, Marker
 from strata.sources.layers import (
     path_exists,
     read_layer,
@@ -43,8 +44,9 @@ from strata.sources.layers import (
 log = logging.getLogger(__name__)
 
 
-def silver_layer(spark: SparkSession, path: str, rules: OrderRules = DEFAULT_RULES) -> KeyedLayer:
-    return KeyedLayer(spark, path, rules.key)
+def change_layer(spark: SparkSession, path: str) -> KeyedLayer:
+    """State of a change feed: the latest event of every order."""
+    return KeyedLayer(spark, path, "order_id", lambda _: change_ordering())
 
 
 def _folder_key(c):
@@ -53,28 +55,25 @@ def _folder_key(c):
 
 
 def gold_delta(before: DataFrame | None, after: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """Change of Gold totals when ``before`` rows are replaced by ``after`` rows."""
+    """Change of Gold totals when ``before`` rows are replaced by ``after`` rows; unchanged groups are left out."""
     plus = revenue_totals(preset.completed_orders(after, rules))
     if before is None:
         return plus
     minus = revenue_totals(preset.completed_orders(before, rules)).select(
         *SUMMARY_KEYS, *[(-F.col(c)).alias(c) for c in TOTAL_COLUMNS]
     )
-    return plus.unionByName(minus).groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+    delta = plus.unionByName(minus).groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+    return delta.where(" OR ".join(f"{c} <> 0" for c in TOTAL_COLUMNS))
 
 
-def merge_drop(
-    spark: SparkSession, drop: DataFrame, silver: KeyedLayer, work: str, rules: OrderRules = DEFAULT_RULES
-) -> DataFrame:
-    """Merge raw records of one or more drops into Silver; returns the Gold
-    delta of the change (small: one row per touched Gold group).
+def priced_drop(drop: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """A drop's raw records as Silver rows, not yet one per order: the merge sees to that."""
+    return money_as_double(preset.price_orders(preset.filter_orders(drop, rules), rules))
 
-    The drop is cleaned and priced but not de-duplicated on its own: the
-    merge keeps the best row of stored and new rows per order, which is the
-    same row, with one shuffle fewer."""
-    new = money_as_double(preset.price_orders(preset.filter_orders(drop, rules), rules))
-    result = silver.merge(new, preset.order_survivor_ordering(new, rules), work)
-    return gold_delta(result.before, result.after, rules)
+
+def merge_drop(drop: DataFrame, silver: KeyedLayer, rules: OrderRules = DEFAULT_RULES) -> None:
+    """Merge raw records of one or more drops into Silver."""
+    silver.merge(priced_drop(drop, rules))
 
 
 def prepare_gold_delta(
@@ -128,13 +127,6 @@ def commit_gold(spark: SparkSession, gold: str, prepared: dict | None) -> None:
         _empty_partitions(spark, gold, prepared["vanished"], prepared["names"])
 
 
-def apply_gold_delta(
-    spark: SparkSession, gold: str, delta: DataFrame, work: str, rules: OrderRules = DEFAULT_RULES
-) -> None:
-    """Add a delta to stored Gold, rewriting only the country folders it touches."""
-    commit_gold(spark, gold, prepare_gold_delta(spark, gold, delta, work, rules))
-
-
 def _empty_partitions(spark: SparkSession, gold: str, values: Iterable, scratch: str) -> None:
     """Replace the Gold folders of ``values`` by empty ones (Spark overwrite).
 
@@ -162,35 +154,46 @@ def _step_marker(spark: SparkSession, silver: KeyedLayer) -> Marker:
 
 
 def finish_step(spark: SparkSession, silver: KeyedLayer, gold: str) -> None:
-    """Finish an incremental step that a stop interrupted after it was staged."""
+    """Take a recorded step into Silver and Gold, also one that a stop interrupted."""
     marker = _step_marker(spark, silver)
     text = marker.read()
     if text:
         step = json.loads(text)
-        silver.commit(PreparedMerge(None, None, step["silver"]))
+        silver.commit(step["silver"])
         commit_gold(spark, gold, step["gold"])
         marker.write("")
 
 
+def prepare_step(
+    spark: SparkSession, drop: DataFrame, silver: KeyedLayer, gold: str, work: str, rules: OrderRules = DEFAULT_RULES
+) -> None:
+    """Stage a drop's Silver rows and the Gold totals they change, and record both in the step marker."""
+    part = silver.stage(priced_drop(drop, rules))
+    new = read_layer(spark, part["folder"])
+    before, after = silver.read(new.select(silver.key)), new
+    if before is not None:
+        # The old rows are used twice; written down, the history is searched once.
+        old = f"{work.rstrip('/')}/before-{uuid.uuid4().hex[:12]}"
+        write_layer(before, old)
+        before = read_layer(spark, old)
+        after = silver.best(before.unionByName(new, allowMissingColumns=True))
+    gold_step = prepare_gold_delta(spark, gold, gold_delta(before, after, rules), work, rules)
+    _step_marker(spark, silver).write(json.dumps({"silver": part, "gold": gold_step}))
+
+
 def merge_and_refresh(
     spark: SparkSession, drop: DataFrame, silver: KeyedLayer, gold: str, work: str, rules: OrderRules = DEFAULT_RULES
 ) -> None:
     """One incremental step: merge a drop into Silver and update Gold by its delta.
 
-    Both layers' new contents are staged first and recorded in one step
-    marker; only then are Silver's buckets and Gold's folders replaced.
-    The replacements are idempotent, so a step stopped at any point is
-    completed when the next step starts, and Gold never misses a delta
+    Both layers' new contents are staged and recorded before either layer
+    changes.  Taking them in is idempotent, so a step stopped at any point
+    is completed when the next step starts, and Gold never misses a delta
     that Silver already absorbed."""
     finish_step(spark, silver, gold)
-    new = money_as_double(preset.price_orders(preset.filter_orders(drop, rules), rules))
-    prepared = silver.prepare(new, preset.order_survivor_ordering(new, rules), work)
-    gold_step = prepare_gold_delta(spark, gold, gold_delta(prepared.before, prepared.after, rules), work, rules)
-    marker = _step_marker(spark, silver)
-    marker.write(json.dumps({"silver": prepared.stage, "gold": gold_step}))
-    silver.commit(prepared)
-    commit_gold(spark, gold, gold_step)
-    marker.write("")
+    prepare_step(spark, drop, silver, gold, work, rules)
+    finish_step(spark, silver, gold)
+    silver.compact_if_due()
 
 
 def drop_groups(records: DataFrame, batch: str = "batch_date", step: str = "month") -> list:

@@ -27,7 +27,9 @@ from strata.operators.summary import revenue_totals, summary_from_totals
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, GOLD_SCHEMA, OrderRules
 from strata.sources.csv_files import read_csv_text, strict_types
+from strata.sources.keyed import KeyedLayer
 from strata.sources.layers import read_layer, write_layer, write_partitions
+from strata.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +75,11 @@ def ingest_csv(spark: SparkSession, source: str, bronze: str) -> int:
     return ingest_records(read_csv_orders(spark, source), bronze)
 
 
+def silver_layer(spark: SparkSession, path: str, rules: OrderRules = DEFAULT_RULES) -> KeyedLayer:
+    """Silver as all jobs share it: one row per order, replaced whole or kept current by merges."""
+    return KeyedLayer(spark, path, rules.key, lambda rows: preset.order_survivor_ordering(rows, rules))
+
+
 def refine(spark: SparkSession, bronze: str, silver: str, rules: OrderRules = DEFAULT_RULES) -> dict:
     """Stored Bronze to Silver: clean, price and replace Silver.
 
@@ -80,15 +87,18 @@ def refine(spark: SparkSession, bronze: str, silver: str, rules: OrderRules = DE
     before = Observation("refine_input")
     raw = read_layer(spark, bronze).observe(before, F.count(F.lit(1)).alias("rows"))
     silver_df = preset.silver_orders(raw, rules)
-    after = write_layer(silver_df, silver)
+    after = silver_layer(spark, silver, rules).replace(silver_df)
     n_before = int(before.get["rows"])
     counts = {"rows_before": n_before, "rows_after": after, "rows_dropped": n_before - after}
     log.info("silver: %(rows_before)d -> %(rows_after)d rows (dropped %(rows_dropped)d)", counts)
     return counts
 
 
-def read_silver(spark: SparkSession, silver: str) -> DataFrame:
-    return read_layer(spark, silver)
+def read_silver(spark: SparkSession, silver: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    rows = silver_layer(spark, silver, rules).read()
+    if rows is None:
+        raise FileNotFoundError(f"no Silver layer at {silver}")
+    return rows
 
 
 def read_gold(spark: SparkSession, gold: str) -> DataFrame:
@@ -148,7 +158,7 @@ def publish(spark: SparkSession, silver: str, gold: str, rules: OrderRules = DEF
     """Stored Silver to Gold, one folder per country, replacing Gold whole.
 
     No guard: with no completed order Gold becomes an empty layer."""
-    totals = revenue_totals(preset.completed_orders(read_silver(spark, silver), rules))
+    totals = revenue_totals(preset.completed_orders(read_silver(spark, silver, rules), rules))
     n = write_layer(gold_files(totals), gold, ["country"])
     log.info("gold: %d summary rows written to %s", n, gold)
     return n
@@ -156,7 +166,7 @@ def publish(spark: SparkSession, silver: str, gold: str, rules: OrderRules = DEF
 
 def check_stored_silver(spark: SparkSession, silver: str, rules: OrderRules = DEFAULT_RULES) -> list:
     """The reduced suite on stored Silver; raises at the first failing rule."""
-    rows = quality_report(read_silver(spark, silver), preset.silver_stored_rules(rules)).collect()
+    rows = quality_report(read_silver(spark, silver, rules), preset.silver_stored_rules(rules)).collect()
     enforce(rows, "silver")
     return rows
 
@@ -165,23 +175,21 @@ def gated_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderR
     """CSV -> Bronze -> Silver behind the full gate -> Gold; returns Gold.
 
     The CSV is read once (declared schema) into Bronze; Silver is computed
-    from stored Bronze and checked in one aggregation *before* it is
-    written, so a failed check leaves Silver and Gold as they were.  The
+    from stored Bronze and checked in one aggregation *before* it
+    replaces the layer, so a failed check leaves Silver and Gold as they were.  The
     completed-order guard is part of the same aggregation and is enforced
     after Silver is written, leaving Gold unchanged when it fails.
     """
     ingest_csv(spark, source, paths.bronze)
-    silver_dec = preset.price_orders(preset.clean_orders(read_layer(spark, paths.bronze), rules), rules)
-    silver_df = money_as_double(silver_dec).persist()
-    try:
-        suite = preset.silver_full_rules(rules)
-        guard_pos = max(r.position for r in suite) + 1
-        guard = preset.completed_guard_rule(rules, guard_pos)
-        rows = quality_report(silver_df, suite + [guard]).collect()
-        enforce([r for r in rows if r["position"] != guard_pos], "silver")
-        write_layer(silver_df, paths.silver)
-    finally:
-        silver_df.unpersist()
+    # Silver waits in a run folder until it has passed its checks.
+    staged = f"{run_folder(spark, 'unchecked-silver')}/silver"
+    write_layer(preset.silver_orders(read_layer(spark, paths.bronze), rules), staged)
+    silver_df = read_layer(spark, staged)
+    suite = preset.silver_full_rules(rules)
+    guard_pos = max(r.position for r in suite) + 1
+    rows = quality_report(silver_df, [*suite, preset.completed_guard_rule(rules, guard_pos)]).collect()
+    enforce([r for r in rows if r["position"] != guard_pos], "silver")
+    silver_layer(spark, paths.silver, rules).replace(silver_df)
     enforce([r for r in rows if r["position"] == guard_pos], "gold")
     publish(spark, paths.silver, paths.gold, rules)
     return read_gold_exact(spark, paths.gold)

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.changes import change_ordering, current_state
+from strata.operators.changes import current_state
 from strata.plans import incremental, jobs
 from strata.plans import orders as preset
 from strata.plans.orders import RAW_ORDER_SCHEMA
 from strata.sources import csv_files
-from strata.sources.keyed import KeyedLayer
 from strata.sources.layers import read_layer, write_layer
 from strata.sources.tables import read_table
 from strata.workspace import run_folder
@@ -144,7 +143,7 @@ def silver_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = incremental.silver_layer(spark, f"{root}/silver")
     groups = _history_steps(records)
     for group in groups + groups[-1:]:
-        incremental.merge_drop(spark, records.where(F.col("batch_date").isin(group)), silver, f"{root}/work")
+        incremental.merge_drop(records.where(F.col("batch_date").isin(group)), silver)
     return silver.read()
 
 
@@ -156,7 +155,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = records.agg(F.max("batch_date")).first()[0]
     silver = incremental.silver_layer(spark, f"{root}/silver")
     gold = f"{root}/gold"
-    incremental.merge_drop(spark, records.where(F.col("batch_date") < F.lit(last)), silver, f"{root}/work")
+    incremental.merge_drop(records.where(F.col("batch_date") < F.lit(last)), silver)
     incremental.publish_full(spark, silver.read(), gold)
     incremental.merge_and_refresh(
         spark, records.where(F.col("batch_date") == F.lit(last)), silver, gold, f"{root}/work"
@@ -187,8 +186,8 @@ def apply_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     table of latest events merged by order_id."""
     changes = read_table(spark, tables_dir, "order_changes")
     root = run_folder(spark, "order-state")
-    state = KeyedLayer(spark, f"{root}/state", "order_id")
-    state.merge(changes, change_ordering(), f"{root}/work")
+    state = incremental.change_layer(spark, f"{root}/state")
+    state.merge(changes)
     return current_state(state.read(), CHANGE_COLUMNS)
 
 

@@ -1,35 +1,27 @@
-"""A Parquet layer keyed by one column and kept current by merges.
-
-Rows are stored in ``key_bucket=<n>`` folders, a bucket being a range of
-key values (``key div width``).  Where keys that arrive together are close
-in value, a merge leaves most buckets alone; scattered keys touch them all.
-A merge reads only the touched buckets, keeps one row per key, stages the
-new contents of those buckets as a written table and then replaces just
-those folders (dynamic partition overwrite); other buckets are never read
-or rewritten.  A marker written before the replacement lets a restarted
-merge finish a replacement that a stop interrupted.
+"""A Parquet layer with one row per key, kept current by appended drops.
+
+A merge writes the best rows of its own drop to a new folder and adds that
+folder to the layer's list of parts; stored files are never touched, however
+scattered the keys are.  A read keeps the best row per key over all parts.
+That choice is a total order, so a drop may be merged twice or late without
+changing the result.  Once the drops hold as many rows as the first part,
+all parts are compacted into one, so every row is rewritten only a few times.
+
+A layer written whole, as one plain Parquet folder, is a layer of one part;
+jobs that replace a layer and jobs that merge into it can share it.  Folders
+that compaction leaves behind stay on disk.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from strata.operators.merge import merge_latest
-from strata.sources.layers import path_exists, read_layer, write_layer, write_partitions
-
-BUCKET = "key_bucket"
-DEFAULT_WIDTH = 1_000_000  # key values per bucket: about 1,000 buckets per billion dense ids
-
-
-def key_bucket(key: Column, width: int = DEFAULT_WIDTH) -> Column:
-    """The bucket of an integral key: ``floor(key / width)``."""
-    return ((key - F.pmod(key, F.lit(width))) / F.lit(width)).cast("bigint")
+from strata.operators.cleaning import dedupe_by_key
+from strata.sources.layers import path_exists, read_layer, write_layer
 
 
 class Marker:
@@ -62,93 +54,72 @@ class Marker:
             out.close()
 
 
-@dataclass
-class MergeResult:
-    """Rows of the merged keys before and after a merge (both stored)."""
-
-    before: DataFrame | None
-    after: DataFrame
-
-
-@dataclass
-class PreparedMerge(MergeResult):
-    """A merge computed and staged but not yet moved into the layer."""
-
-    stage: str = ""
-
-
 class KeyedLayer:
-    """A layer with one row per ``key``, bucketed by ``bucket_of(key)``
-    (default: ranges of ``width`` integral key values)."""
+    """One row per ``key``: the first under ``ordering(rows)`` of all rows merged so far."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, width: int = DEFAULT_WIDTH,
-                 bucket_of: Callable[[Column], Column] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, ordering: Callable[[DataFrame], Sequence[Column]]
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.bucket_of = bucket_of or (lambda c: key_bucket(c, width))
-        self.marker = Marker(spark, f"{self.path}_pending")
-
-    def exists(self) -> bool:
-        # partition-replacing writes leave no _SUCCESS marker at the root
-        return path_exists(self.spark, self.path)
-
-    def read(self, with_bucket: bool = False) -> DataFrame | None:
-        """The current rows, or None before the first merge."""
-        self._finish_pending()
-        if not self.exists():
+        self.ordering = ordering
+        self.listed = Marker(spark, f"{self.path}_parts")
+
+    def parts(self) -> list[dict]:
+        """Folders and row counts of the layer's parts, the compacted one first; a plain folder comes uncounted."""
+        text = self.listed.read()
+        if text:
+            return json.loads(text)
+        if not path_exists(self.spark, self.path):
+            return []
+        return [{"folder": self.path}]
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, those of ``keys`` only if given; None before the first merge."""
+        parts = self.parts()
+        if not parts:
             return None
-        df = self.spark.read.parquet(self.path)
-        return df if with_bucket else df.drop(BUCKET)
-
-    def _finish_pending(self) -> None:
-        """Complete a bucket replacement that a stop interrupted."""
-        stage = self.marker.read()
-        if stage:
-            self.replace_from(stage)
-            self.marker.write("")
-
-    def replace_from(self, stage: str) -> None:
-        """Replace the buckets present in the staged table ``stage`` (idempotent)."""
-        write_partitions(read_layer(self.spark, stage), self.path, [BUCKET])
-
-    def prepare(self, updates: DataFrame, ordering: Sequence[Column], work: str) -> PreparedMerge:
-        """Compute and stage a merge of ``updates`` without touching the layer.
-
-        ``ordering`` picks the surviving row per key; ``work`` is a folder
-        this run owns for staged tables."""
-        self._finish_pending()
-        stage = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-        staged = updates.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        current = self.read(with_bucket=True)
-        before = None
-        if current is None:
-            write_layer(merge_latest(None, staged, self.key, ordering), f"{stage}/merged")
-            merged = read_layer(self.spark, f"{stage}/merged")
-            return PreparedMerge(None, merged.drop(BUCKET), f"{stage}/merged")
-        staged = staged.persist()
-        try:
-            # Touched buckets: at most one per key range, read to the driver to prune the scan.
-            buckets = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-            old = current.where(F.col(BUCKET).isin(buckets))
-            write_layer(merge_latest(old, staged, self.key, ordering), f"{stage}/merged")
-            # The old rows of the merged keys are kept aside before their buckets are replaced.
-            write_layer(old.join(staged.select(self.key), self.key, "left_semi"), f"{stage}/before")
-            before = read_layer(self.spark, f"{stage}/before").drop(BUCKET)
-        finally:
-            staged.unpersist()
-        merged = read_layer(self.spark, f"{stage}/merged")
-        after = merged.join(updates.select(self.key).distinct(), self.key, "left_semi").drop(BUCKET)
-        return PreparedMerge(before, after, f"{stage}/merged")
-
-    def commit(self, prepared: PreparedMerge) -> None:
-        """Move a prepared merge into the layer; a stop midway is finished on the next read."""
-        self.marker.write(prepared.stage)
-        self.replace_from(prepared.stage)
-        self.marker.write("")
-
-    def merge(self, updates: DataFrame, ordering: Sequence[Column], work: str) -> MergeResult:
-        """Prepare and commit a merge; returns the merged keys' rows before and after."""
-        prepared = self.prepare(updates, ordering, work)
-        self.commit(prepared)
-        return MergeResult(prepared.before, prepared.after)
+        first, *drops = [part["folder"] for part in parts]
+        rows = read_layer(self.spark, first)
+        if drops:
+            rows = rows.unionByName(self.spark.read.parquet(*drops), allowMissingColumns=True)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        return self.best(rows) if drops else rows
+
+    def best(self, rows: DataFrame) -> DataFrame:
+        return dedupe_by_key(rows, self.key, self.ordering(rows))
+
+    def stage(self, rows: DataFrame) -> dict:
+        """Write the best rows of a drop as a part that the layer does not list yet."""
+        folder = f"{self.path}_drops/{uuid.uuid4().hex}"
+        return {"folder": folder, "rows": write_layer(self.best(rows), folder)}
+
+    def commit(self, part: dict) -> None:
+        """Add a staged part to the layer; adding it again changes nothing."""
+        parts = self.parts()
+        if part not in parts:
+            self.listed.write(json.dumps([*parts, part]))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge a drop into the layer."""
+        self.commit(self.stage(rows))
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        """Compact the parts once the drops hold as many rows as the first part."""
+        first, *drops = self.parts()
+        if not drops:
+            return
+        size = first["rows"] if "rows" in first else read_layer(self.spark, first["folder"]).count()
+        if sum(part["rows"] for part in drops) >= size:
+            folder = f"{self.path}_drops/{uuid.uuid4().hex}"
+            rows = write_layer(self.read(), folder)
+            self.listed.write(json.dumps([{"folder": folder, "rows": rows}]))
+
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the layer by ``rows``, one per key; returns their number."""
+        written = write_layer(rows, self.path)
+        self.listed.write("")
+        return written

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def test_merge_equals_rebuild_in_any_order(spark, tmp_folder):
     random.Random(1).shuffle(days)
     silver = incremental.silver_layer(spark, f"{tmp_folder}/silver")
     for d in days + days[:2]:
-        incremental.merge_drop(spark, records.where(F.col("batch_date") == d), silver, f"{tmp_folder}/work")
+        incremental.merge_drop(records.where(F.col("batch_date") == d), silver)
     assert _rows(silver.read()) == want
 
 
@@ -99,14 +100,30 @@ def test_step_stopped_after_staging_is_finished(spark, tmp_folder):
     first = records.where("batch_date < date'2024-01-04'")
     rest = records.where("batch_date >= date'2024-01-04'")
     incremental.merge_and_refresh(spark, first, silver, gold, f"{tmp_folder}/work")
-    # Stage the next step and record it, as a run stopped right before replacing would leave it.
-    new = preset.silver_orders(rest)
-    prepared = silver.prepare(new, preset.order_survivor_ordering(new), f"{tmp_folder}/work")
-    gold_step = incremental.prepare_gold_delta(
-        spark, gold, incremental.gold_delta(prepared.before, prepared.after), f"{tmp_folder}/work")
-    import json
-
-    incremental._step_marker(spark, silver).write(json.dumps({"silver": prepared.stage, "gold": gold_step}))
+    # A run stopped here has recorded the step but changed neither layer.
+    incremental.prepare_step(spark, rest, silver, gold, f"{tmp_folder}/work")
     incremental.merge_and_refresh(spark, rest, silver, gold, f"{tmp_folder}/work")
     assert _rows(jobs.read_gold_exact(spark, gold)) == want
     assert _rows(silver.read()) == _rows(preset.silver_orders(records))
+
+
+def test_replayed_drop_rewrites_no_gold_folder(spark, tmp_folder):
+    records = _history(spark)
+    silver, gold = incremental.silver_layer(spark, f"{tmp_folder}/silver"), f"{tmp_folder}/gold"
+    incremental.merge_and_refresh(spark, records, silver, gold, f"{tmp_folder}/work")
+    files = sorted(str(f) for f in Path(gold).rglob("*.parquet"))
+    incremental.merge_and_refresh(spark, records.where("batch_date = date'2024-01-02'"), silver, gold, f"{tmp_folder}/work")
+    assert sorted(str(f) for f in Path(gold).rglob("*.parquet")) == files
+
+
+def test_refine_backfill_and_publish_share_one_silver(spark, tmp_folder):
+    records = _history(spark)
+    paths = jobs.LayerPaths.under(tmp_folder)
+    jobs.ingest_records(records.where("batch_date <= date'2024-01-03'"), paths.bronze)
+    jobs.refine(spark, paths.bronze, paths.silver)
+    jobs.publish(spark, paths.silver, paths.gold)
+    incremental.backfill(spark, records.where("batch_date > date'2024-01-03'"), tmp_folder, step="day")
+    want = _rows(preset.gold_summary(preset.silver_orders(records)))
+    assert _rows(jobs.read_gold_exact(spark, paths.gold)) == want
+    jobs.publish(spark, paths.silver, paths.gold)
+    assert _rows(jobs.read_gold_exact(spark, paths.gold)) == want

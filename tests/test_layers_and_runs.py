@@ -1,6 +1,8 @@
 """Layer sinks and readers, pruning, the gated and staged runs."""
 
 import datetime as dt
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,30 +82,21 @@ def test_empty_gold_reads_as_no_rows(spark, tmp_folder):
     assert jobs.read_gold(spark, paths.gold).count() == 0
 
 
-def test_keyed_layer_rewrites_only_touched_buckets(spark, tmp_folder):
-    layer = KeyedLayer(spark, f"{tmp_folder}/k", "k", width=10)
+def test_small_drop_leaves_stored_files_alone(spark, tmp_folder):
+    layer = KeyedLayer(spark, f"{tmp_folder}/k", "k", lambda _: [F.col("v").desc()])
     assert layer.read() is None
-    order = [F.col("v").desc()]
-    layer.merge(spark.createDataFrame([(k, 1) for k in range(30)], "k long, v int"), order, f"{tmp_folder}/w")
-    import os
-
-    untouched = sorted(os.listdir(f"{tmp_folder}/k/key_bucket=0"))
-    result = layer.merge(spark.createDataFrame([(25, 5), (26, 0), (31, 2)], "k long, v int"), order, f"{tmp_folder}/w")
-    assert sorted(os.listdir(f"{tmp_folder}/k/key_bucket=0")) == untouched
-    got = dict(map(tuple, layer.read().collect()))
-    assert got == {**{k: 1 for k in range(30)}, 25: 5, 31: 2}
-    assert sorted(map(tuple, result.before.collect())) == [(25, 1), (26, 1)]
-    assert sorted(map(tuple, result.after.collect())) == [(25, 5), (26, 1), (31, 2)]
-
-
-def test_keyed_layer_finishes_interrupted_replacement(spark, tmp_folder):
-    layer = KeyedLayer(spark, f"{tmp_folder}/k", "k", width=10)
-    order = [F.col("v").desc()]
-    layer.merge(spark.createDataFrame([(1, 1), (2, 1)], "k long, v int"), order, f"{tmp_folder}/w")
-    staged = spark.createDataFrame([(1, 7, 0), (2, 1, 0)], "k long, v int, key_bucket long")
-    write_layer(staged, f"{tmp_folder}/stage")
-    layer.marker.write(f"{tmp_folder}/stage")
-    assert dict(map(tuple, layer.read().collect())) == {1: 7, 2: 1}
+    keys = random.Random(3).sample(range(10**12), 40)
+    layer.merge(spark.createDataFrame([(k, 1) for k in keys], "k long, v int"))
+    files = {f: f.stat().st_mtime_ns for f in Path(tmp_folder).rglob("*.parquet")}
+    drop = spark.createDataFrame([(keys[3], 5), (keys[20], 0), (-1, 2)], "k long, v int")
+    layer.merge(drop)
+    layer.merge(drop)
+    assert files.items() <= {f: f.stat().st_mtime_ns for f in Path(tmp_folder).rglob("*.parquet")}.items()
+    want = {**dict.fromkeys(keys, 1), keys[3]: 5, -1: 2}
+    assert dict(map(tuple, layer.read().collect())) == want
+    assert dict(map(tuple, layer.read(drop.select("k")).collect())) == {keys[3]: 5, keys[20]: 1, -1: 2}
+    layer.merge(spark.createDataFrame([(k, 0) for k in keys], "k long, v int"))
+    assert len(layer.parts()) == 1 and dict(map(tuple, layer.read().collect())) == want
 
 
 def _land(spark, tmp_folder, rows):
