@@ -122,7 +122,8 @@ def fuse_evidence(df: DataFrame, languages: list[str], strength: float = 5.0) ->
     rows = stored(
         df.withColumn("belief", _softmax(F.col("evidence")))
         .withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
-        .withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1)),
+        .withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
+        .withColumn("number", F.monotonically_increasing_id()),
         "language-evidence",
     )
     corpus = _totals(rows, [], size).first()[0]
@@ -143,8 +144,12 @@ def fuse_evidence(df: DataFrame, languages: list[str], strength: float = 5.0) ->
         return F.zip_with(total, known, lambda t, c: F.log((t + strength * c["p"]) / (c["n"] + strength)))
 
     for name in ("declared", "suffix", "site", "host"):
-        groups = _totals(rows.where(F.col(name) != ""), [name], size).withColumnRenamed("total", f"{name}_total")
-        rows = rows.join(groups, name, "left")
+        groups = _totals(rows.where(F.col(name) != ""), [name], size)
+        # Rows of no group are spread by their number, or they would all meet in one task.
+        own = F.concat(F.lit("/"), F.col("number").cast("string"))
+        groups = groups.select(F.col(name).alias("group"), F.col("total").alias(f"{name}_total"))
+        rows = rows.withColumn("group", F.when(F.col(name) != "", F.col(name)).otherwise(own))
+        rows = rows.join(groups, "group", "left").drop("group")
     nothing = F.array(*[F.lit(0.0)] * size)
     site = F.when(F.col("site_total").isNull(), shares).otherwise(blended(F.col("site_total"), shares))
     rows = rows.withColumn("site_shares", site)
