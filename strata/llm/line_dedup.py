@@ -116,16 +116,17 @@ def drop_common_lines(
     points and occurs in at least ``min_docs`` documents stays only in the
     document with the largest id.  A null or empty text is one empty line.
     Rows without an id keep all their lines and are not counted; rows that
-    repeat an id are taken for copies of one document.
+    repeat an id count as one document, each with its own text.
     """
     spark = df.sparkSession
     docs = df.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.withColumn("version", F.xxhash64("text"))
     split = F.split("text", "\n", -1)
     lines = stored(
         docs.where(F.col("doc").isNotNull())
-        .select("doc", F.posexplode(F.transform(split, line_key)).alias("pos", "line"))
+        .select("doc", "version", F.posexplode(F.transform(split, line_key)).alias("pos", "line"))
         .where(F.char_length("line") >= min_chars)
-        .select("doc", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")),
+        .select("doc", "version", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")),
         "line-keys",
     )
     index = LineIndex(spark, min_docs)
@@ -136,13 +137,13 @@ def drop_common_lines(
     drops = (
         lines.join(common, KEY)
         .where(F.col("doc") < F.col("last"))
-        .groupBy("doc")
+        .groupBy("doc", "version")
         .agg(F.collect_set("pos").alias("drops"))
     )
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(numbers, "drops"), lambda i: F.get("lines", i))
     return (
-        docs.join(drops, "doc", "left")
+        docs.join(drops, ["doc", "version"], "left")
         .withColumn("lines", split)
         .select(
             F.col("doc").alias(key),
