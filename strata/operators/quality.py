@@ -34,16 +34,19 @@ REPORT_SCHEMA = T.StructType(
 class QualityCheckError(ValueError):
     """A data-quality rule failed; carries the layer, rule and observed value."""
 
-    def __init__(self, layer: str, check_name: str, column_name: str | None, observed: int, threshold=None):
+    def __init__(self, layer: str, check_name: str, column_name: str | None, observed: int, threshold=None,
+                 values: Sequence[str] = ()):
         self.layer = layer
         self.check_name = check_name
         self.column_name = column_name
         self.observed = observed
         self.threshold = threshold
+        self.values = list(values)
         where = f" on column '{column_name}'" if column_name else ""
         limit = f" (threshold {threshold})" if threshold is not None else ""
         super().__init__(
             f"[{layer}] quality check '{check_name}'{where} failed: observed {observed}{limit}"
+            + (f", most frequent offending values {self.values}" if values else "")
         )
 
 
@@ -167,12 +170,24 @@ def with_first_failure(report: DataFrame) -> DataFrame:
     )
 
 
-def enforce(report_rows: Sequence[Row], layer: str) -> None:
-    """Raise :class:`QualityCheckError` for the lowest failing position."""
+def enforce(
+    report_rows: Sequence[Row], layer: str, df: DataFrame | None = None, rules: Sequence[Rule] = (), top: int = 10
+) -> None:
+    """Raise :class:`QualityCheckError` for the lowest failing position.
+
+    With the checked ``df`` and its ``rules``, the error of an accepted-values
+    check names the ``top`` most frequent offending values."""
     failing = sorted((r for r in report_rows if not r["passed"]), key=lambda r: r["position"])
-    if failing:
-        r = failing[0]
-        raise QualityCheckError(layer, r["check_name"], r["column_name"], r["observed"], r["threshold"])
+    if not failing:
+        return
+    r = failing[0]
+    values = []
+    for rule in rules:
+        if df is not None and rule.position == r["position"] and rule.check_name == "accepted_values" and r["observed"]:
+            found = offending_values(df, rule.column_name, rule.accepted_values)
+            ranked = found.orderBy(F.col("row_count").desc(), rule.column_name).limit(top)
+            values = [row[0] for row in ranked.collect()]
+    raise QualityCheckError(layer, r["check_name"], r["column_name"], r["observed"], r["threshold"], values)
 
 
 def run_gate(df: DataFrame, rules: Sequence[Rule], layer: str) -> list[Row]:
@@ -180,7 +195,7 @@ def run_gate(df: DataFrame, rules: Sequence[Rule], layer: str) -> list[Row]:
 
     Returns the report rows (one per rule, so bounded by the rule count)."""
     rows = quality_report(df, rules).collect()
-    enforce(rows, layer)
+    enforce(rows, layer, df, rules)
     return rows
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.pricing import money_as_double
-from strata.operators.quality import enforce, quality_report
+from strata.operators.quality import enforce, quality_report, run_gate
 from strata.operators.summary import revenue_totals, summary_from_totals
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, GOLD_SCHEMA, OrderRules
@@ -166,9 +166,7 @@ def publish(spark: SparkSession, silver: str, gold: str, rules: OrderRules = DEF
 
 def check_stored_silver(spark: SparkSession, silver: str, rules: OrderRules = DEFAULT_RULES) -> list:
     """The reduced suite on stored Silver; raises at the first failing rule."""
-    rows = quality_report(read_silver(spark, silver, rules), preset.silver_stored_rules(rules)).collect()
-    enforce(rows, "silver")
-    return rows
+    return run_gate(read_silver(spark, silver, rules), preset.silver_stored_rules(rules), "silver")
 
 
 def gated_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
@@ -188,7 +186,7 @@ def gated_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderR
     suite = preset.silver_full_rules(rules)
     guard_pos = max(r.position for r in suite) + 1
     rows = quality_report(silver_df, [*suite, preset.completed_guard_rule(rules, guard_pos)]).collect()
-    enforce([r for r in rows if r["position"] != guard_pos], "silver")
+    enforce([r for r in rows if r["position"] != guard_pos], "silver", silver_df, suite)
     silver_layer(spark, paths.silver, rules).replace(silver_df)
     enforce([r for r in rows if r["position"] == guard_pos], "gold")
     publish(spark, paths.silver, paths.gold, rules)

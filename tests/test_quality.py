@@ -129,3 +129,10 @@ def test_rule_table_of_any_length_is_reported_whole(spark):
     report = rule_table_quality(spark.range(100), rules)
     assert report.count() == 12_000
     assert report.where("passed").count() == 101
+
+
+def test_failed_accepted_values_check_names_the_values(spark):
+    df = spark.createDataFrame([("A",), ("lost",), ("lost",), ("gone",), (None,)], "status string")
+    with pytest.raises(QualityCheckError, match="lost.*gone") as err:
+        run_gate(df, [Rule(1, "accepted_values", "status", accepted_values=("A",))], "silver")
+    assert err.value.values == ["lost", "gone"] and err.value.observed == 3
