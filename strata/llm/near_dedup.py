@@ -113,51 +113,95 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(common / union >= similarity).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between texts (``key``) that share a ``bucket``.
-
-    In a bucket of up to ``SMALL_BUCKET`` texts every pair is tested.  In a
-    larger one, mostly edited copies of one original, copies may differ
-    more from each other than from the original.  The original is in the
-    crowded buckets of all bands and its copies only in some, so the text
-    found in most crowded buckets is the bucket's centre, and each text is
-    tested against it.  Texts not linked to their centre stay for another
-    round with a new centre, as long as rounds still find links.
+def _first_tests(members: DataFrame) -> DataFrame:
+    """Pairs to test first, of texts (``key``) that share a ``bucket`` of known ``size``.
+
+    In a bucket of up to ``SMALL_BUCKET`` texts that is every pair.  A
+    larger one mostly holds edited copies of one original.  The original is
+    in the crowded buckets of all bands and its copies only in some, so the
+    text found in most crowded buckets is the bucket's centre, and each
+    text is tested against it.
     """
-    found = []
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    small = members.where(F.col("size") <= SMALL_BUCKET)
+    pairs = small.select("bucket", F.col("key").alias("a")).join(
+        small.select("bucket", F.col("key").alias("b")), "bucket"
+    )
+    crowded = large.groupBy("key").agg(F.count(F.lit(1)).alias("crowded"))
+    centres = (
+        large.join(crowded, "key")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("crowded", (-F.col("key")).alias("key"))).alias("top"))
+        .select("bucket", (-F.col("top.key")).alias("centre"))
+    )
+    tests = large.join(centres, "bucket").select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b"))
+    return pairs.select("a", "b").unionByName(tests).where("a < b").distinct()
+
+
+def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members, with their ``label``, of buckets whose texts are not yet all in one class."""
+    known = members.drop("label").join(labels.withColumnRenamed("node", "key"), "key", "left")
+    known = known.withColumn("label", F.coalesce("label", "key"))
+    mixed_up = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return known.join(mixed_up.where("low < high").select("bucket"), "bucket")
+
+
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """Each text's rarest shingles as buckets, as many as two similar texts need to have one in common.
+
+    Of n shingles a similar text has at least ``similarity`` * n, so it
+    can't miss all of the n - ``similarity`` * n + 1 rarest.  A passage that
+    many texts share is not among them.
+    """
+    each = sets.select("key", F.explode("shingles").alias("bucket"))
+    counts = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    ranked = each.join(counts, "bucket").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("all"))
+    length = F.size("all")
+    needed = length - F.ceil(length * similarity - 1e-6).cast("int") + 1
+    rare = ranked.select("key", length.alias("length"), F.posexplode(F.slice("all", F.lit(1), needed)).alias("before", "rare"))
+    # ``rest`` counts the shingle and all more frequent ones.
+    shared = rare.where("rare.size > 1").select("key", "length", (F.col("length") - F.col("before")).alias("rest"), "rare.bucket")
+    sizes = shared.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return shared.join(sizes, "bucket")
+
+
+def _classes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Classes (``node``, ``label``) of the texts (``key``) linked to one that shares their ``bucket``.
+
+    Texts of one class need no further test, which settles most crowded
+    buckets after the first tests.  The texts of the others are dealt out
+    again by their rare shingles.  There, a growing part of each bucket is
+    tested against all texts of other classes, until every pair is in one
+    class or tested.
+    """
+    crowds = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(crowds, "bucket"), "buckets")
+    labels = connected_components(_similar(_first_tests(members), sets, similarity))
+    left = _undecided(members.where(F.col("size") > SMALL_BUCKET), labels).select("key").distinct()
+    left = stored(sets.join(left, "key", "left_semi"), "crowded")
+    if left.isEmpty():
+        return labels
+    members = _rare_shingles(left, similarity)
+    # A text's place in a bucket is random but fixed; those before ``done`` are tested against all others.
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
+    done, end = 0, SMALL_BUCKET
+    # The rarest shingle that two similar texts share leaves room for all that they must have in common.
+    common = (F.col("length") + F.col("other_length")) * (similarity / (1 + similarity)) - 1e-6
     while True:
-        crowds = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        members = stored(members.join(crowds, "bucket"), "buckets")
-        large = members.where(F.col("size") > SMALL_BUCKET)
-        small = members.where(F.col("size") <= SMALL_BUCKET).select("bucket", "key")
-        pairs = small.select("bucket", F.col("key").alias("a")).join(
-            small.select("bucket", F.col("key").alias("b")), "bucket"
+        members = stored(_undecided(members.where((F.col("size") > done) & (place >= done)), labels), "undecided")
+        if members.isEmpty():
+            return labels
+        chosen = members.where(place < end).select(
+            "bucket", *[F.col(c).alias(f"other_{c}") for c in ("key", "label", "length", "rest")]
         )
-        pairs = pairs.where("a < b").select("a", "b").distinct()
-        if large.isEmpty():
-            found.append(stored(_similar(pairs, sets, similarity), "links"))
-            break
-        crowded = large.groupBy("key").agg(F.count(F.lit(1)).alias("crowded"))
-        centres = (
-            large.join(crowded, "key")
-            .groupBy("bucket")
-            .agg(F.max(F.struct("crowded", (-F.col("key")).alias("key"))).alias("top"))
-            .select("bucket", (-F.col("top.key")).alias("centre"))
+        tests = members.join(chosen, "bucket").where(
+            (F.col("label") != F.col("other_label")) & (F.least("rest", "other_rest") >= common)
         )
-        led = stored(large.join(centres, "bucket").where("key <> centre").select("bucket", "key", "centre"), "led")
-        tests = led.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b"))
-        links = stored(_similar(pairs.unionByName(tests).distinct(), sets, similarity), "links")
-        found.append(links)
-        ends = links.select(F.col("a").alias("key"), F.col("b").alias("centre"))
-        ends = ends.unionByName(links.select(F.col("b").alias("key"), F.col("a").alias("centre")))
-        rest = led.join(ends, ["key", "centre"], "left_anti")
-        if led.join(ends, ["key", "centre"], "left_semi").isEmpty():
-            break
-        members = rest.select("bucket", "key")
-    out = found[0]
-    for links in found[1:]:
-        out = out.unionByName(links)
-    return out
+        tests = tests.select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
+        links = stored(_similar(tests, left, similarity), "links")
+        if not links.isEmpty():
+            labels = connected_components(links.unionByName(labels.select(F.col("node").alias("a"), F.col("label").alias("b"))))
+        done, end = end, end * 16
 
 
 def near_duplicate_classes(
@@ -189,7 +233,7 @@ def near_duplicate_classes(
         .distinct()
     )
     sets = sketches.where("key IS NOT NULL").select("key", "shingles")
-    labels = connected_components(_links(members, sets, similarity))
+    labels = _classes(members, sets, similarity)
     return (
         sketches.select("key", "whole")
         .join(copies, "whole")
