@@ -1,8 +1,8 @@
 """Near-duplicate classes by ProbMinHash.
 
 A text is a weighted set of word shingles; a shingle that recurs weighs
-more, but only by the logarithm, so a repeated line does not stand for the
-whole text.  ProbMinHash lets every shingle send arrivals of a Poisson
+more, but only by so little that texts with similar sets stay candidates
+however often one of them repeats a line.  ProbMinHash lets every shingle send arrivals of a Poisson
 process, whose rate is its weight, to random registers; a register keeps
 the shingle that arrives first.  Two texts agree in a register with the
 probability that is their probability Jaccard similarity (the Jaccard
@@ -29,6 +29,9 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 5
 SMALL_BUCKET = 12
+# Whichever shingles recur, two texts of Jaccard similarity 0.8 agree in a register with a probability
+# of at least 0.775, so 24 bands of 5 miss fewer than one such pair in 2000.
+MAX_WEIGHT = 1.0625
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 KEY_BITS = 40
@@ -85,7 +88,8 @@ def sketch_texts(df: DataFrame, key: str, text: str, words: int, bands: int, ban
 
     def sketch(keys: list, texts: list[bytes]) -> pd.DataFrame:
         owner, elements, counts, whole = weighted_shingles(texts, words)
-        registers = prob_min_hash(owner, elements, 1 + np.log2(counts), len(texts), bands * band_rows)
+        weights = np.minimum(1 + np.log2(counts), MAX_WEIGHT)
+        registers = prob_min_hash(owner, elements, weights, len(texts), bands * band_rows)
         band = np.zeros((len(texts), bands), dtype=np.uint64)
         for k in range(band_rows):
             band = mixed(band * STEP + registers[:, k::band_rows])
