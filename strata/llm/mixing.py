@@ -2,9 +2,9 @@
 
 With token shares q of the sources, source s gets the weight q_s ** a / sum
 of all q ** a.  At a = 1 the corpus stays as it is; towards a = 0 all
-sources weigh the same and small ones are repeated more.  The exponent is
-bisected until the weights reach a target entropy or no source is repeated
-more often than allowed.  The weights are then realised as a plan: every
+sources weigh the same and small ones are repeated more.  For a target
+entropy the exponent is bisected; the lowest one that a repetition limit
+allows is solved exactly.  The weights are then realised as a plan: every
 source is read in passes, each pass in a new random order, and cut into
 blocks in which every source has its share of the block's token budget.
 """
