@@ -19,6 +19,7 @@ from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_duplicate_classes
 from strata.llm.quality_ranking import rank_quality
 from strata.llm.quality_rules import judge_quality
+from strata.llm.simhash import simhash_components
 from strata.llm.texts import fold
 from strata.llm.token_output import read_tokens, word_tokenizer_file, write_tokens
 from strata.llm.toxicity import predict_toxicity
@@ -78,6 +79,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
 
 
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of those at most two bits apart."""
+    found = simhash_components(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a bigram model; a seventh is held out from training."""
     held_out = fold(F.col("doc_id"), 7) == 2
