@@ -6,16 +6,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import standardize, strict_date
 from strata.workspace import shared_folder
 
 
 def drop_missing_required(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop rows where any of ``columns`` is NULL.  Blank strings stay."""
+    """Drop rows where any of ``columns`` is NULL, or NaN in a floating column.  Blank strings stay."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, T.FractionalType) and not isinstance(df.schema[c].dataType, T.DecimalType):
+            cond = cond & ~F.isnan(c)
     return df.where(cond)
 
 
@@ -73,7 +76,7 @@ def distinct_values(df: DataFrame, column: str, count_name: str = "row_count") -
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def _ordering_key(columns: Sequence[str], key: str, recency: str | None) -> Column:
+def survivor_rank(columns: Sequence[str], key: str, recency: str | None) -> Column:
     """A struct whose ascending order is the survivor ordering: latest
     ``recency`` first, then each other column ascending with NULLs last."""
     fields: list[Column] = []
@@ -112,7 +115,7 @@ def non_survivors(
     ordered = with_id.select(
         F.col(key), F.col(rid), *[expr.alias(name) for name, expr in standardized.items()]
     )
-    order_struct = _ordering_key(list(standardized), key, recency)
+    order_struct = survivor_rank(list(standardized), key, recency)
     winners = ordered.groupBy(key).agg(
         F.min(F.struct(order_struct.alias("o"), F.col(rid).alias("id"))).alias("__w")
     ).select(F.col("__w.id").alias(rid))

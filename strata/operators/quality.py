@@ -46,7 +46,7 @@ class QualityCheckError(ValueError):
         limit = f" (threshold {threshold})" if threshold is not None else ""
         super().__init__(
             f"[{layer}] quality check '{check_name}'{where} failed: observed {observed}{limit}"
-            + (f", most frequent offending values {self.values}" if values else "")
+            + (f", unexpected values {self.values}" if values else "")
         )
 
 
@@ -75,24 +75,31 @@ class Rule:
         if self.check_name in ("accepted_values", "any_match"):
             if self.accepted_values is None:
                 return f"check {self.check_name!r} lists no values"
-            if any(v is None for v in self.accepted_values):
-                # A NULL in an IN list makes every non-match NULL, hiding violations.
-                return "accepted values contain NULL"
         return None
 
+    @property
+    def values(self) -> list[str]:
+        """The accepted values but NULL, which no value equals."""
+        return [v for v in self.accepted_values if v is not None]
+
 
 def _count_if(cond: Column) -> Column:
     # count of rows where cond is true; 0, not NULL, on empty input
     return F.count(F.when(cond, F.lit(1)))
 
 
-def rule_metric(rule: Rule, columns: Sequence[str] | None = None) -> Column:
+def rule_metric(rule: Rule, schema: T.StructType | None = None) -> Column:
     """The aggregate expression giving ``observed`` for ``rule``.
 
-    A rule that cannot be evaluated (see :attr:`Rule.problem`, or a column
-    missing from ``columns``) observes NULL and therefore fails."""
-    if rule.problem or (columns is not None and rule.column_name and rule.column_name not in columns):
+    A rule that cannot be evaluated (see :attr:`Rule.problem`, a column
+    missing from ``schema``, or one that is no number where the sign is
+    checked) observes NULL and therefore fails."""
+    if rule.problem:
         return F.lit(None).cast("bigint")
+    if schema is not None and rule.check_name != "min_rows":
+        kind = schema[rule.column_name].dataType if rule.column_name in schema.fieldNames() else None
+        if kind is None or (rule.check_name == "non_negative" and not isinstance(kind, T.NumericType)):
+            return F.lit(None).cast("bigint")
     c = F.col(rule.column_name) if rule.column_name else None
     if rule.check_name == "min_rows":
         return F.count(F.lit(1))
@@ -101,16 +108,31 @@ def rule_metric(rule: Rule, columns: Sequence[str] | None = None) -> Column:
     if rule.check_name == "unique_key":
         # NULL counts as one key value: a struct holding NULL is not NULL.
         return F.count(F.lit(1)) - F.count_distinct(F.struct(c))
-    if rule.check_name == "accepted_values":
-        return _count_if(c.isNotNull() & ~c.isin(list(rule.accepted_values)))
-    if rule.check_name == "non_negative":
-        # NULL and NaN are not below zero.
-        return _count_if(c < F.lit(0))
+    if rule.check_name in ("accepted_values", "non_negative"):
+        return _count_if(row_violation(rule))
     if rule.check_name == "any_match":
-        return _count_if(c.isin(list(rule.accepted_values)))
+        return _count_if(c.cast("string").isin(rule.values))
     raise ValueError(rule.check_name)
 
 
+def row_violation(rule: Rule) -> Column:
+    """Whether a row breaks a rule that judges single rows (not NULL, accepted values, non-negative)."""
+    c = F.col(rule.column_name)
+    if rule.check_name == "not_null":
+        return c.isNull()
+    if rule.check_name == "accepted_values":
+        return c.isNotNull() & ~c.cast("string").isin(rule.values)
+    if rule.check_name == "non_negative":
+        return c < F.lit(0)  # NULL and NaN are not below zero
+    raise ValueError(f"check {rule.check_name!r} does not judge single rows")
+
+
+def broken_check(rules: Sequence[Rule]) -> Column:
+    """Name of the first of the single-row ``rules`` that a row breaks, NULL if it breaks none."""
+    ordered = sorted(rules, key=lambda r: r.position)
+    return F.coalesce(*[F.when(row_violation(r), F.lit(r.check_name)) for r in ordered], F.lit(None).cast("string"))
+
+
 def rule_passed(check_name: Column, observed: Column, threshold: Column) -> Column:
     """Pass condition of a report row."""
     cond = (
@@ -133,7 +155,7 @@ def quality_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     metrics: dict[str, Column] = {}
     names: list[str] = []
     for r in rules:
-        m = rule_metric(r, df.columns)
+        m = rule_metric(r, df.schema)
         key = f"__m{len(metrics)}"
         metrics[key] = m.cast("bigint")
         names.append(key)
@@ -159,24 +181,21 @@ def quality_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def with_first_failure(report: DataFrame) -> DataFrame:
-    """Flag, per rule set, the failing rule with the lowest position.
+    """Flag, per rule set, the failing rule with the lowest position (ties: the lowest rule id).
 
     The report holds one row per rule, so this window is tiny."""
-    first = F.min(F.when(~F.col("passed"), F.col("position"))).over(
-        Window.partitionBy("rule_set")
-    )
-    return report.withColumn(
-        "first_failure", F.coalesce(~F.col("passed") & (F.col("position") == first), F.lit(False))
-    )
+    place = F.struct("position", "rule_id")
+    first = F.min(F.when(~F.col("passed"), place)).over(Window.partitionBy("rule_set"))
+    return report.withColumn("first_failure", ~F.col("passed") & place.eqNullSafe(first))
 
 
 def enforce(
-    report_rows: Sequence[Row], layer: str, df: DataFrame | None = None, rules: Sequence[Rule] = (), top: int = 10
+    report_rows: Sequence[Row], layer: str, df: DataFrame | None = None, rules: Sequence[Rule] = ()
 ) -> None:
     """Raise :class:`QualityCheckError` for the lowest failing position.
 
     With the checked ``df`` and its ``rules``, the error of an accepted-values
-    check names the ``top`` most frequent offending values."""
+    check names every unexpected value, the most frequent first."""
     failing = sorted((r for r in report_rows if not r["passed"]), key=lambda r: r["position"])
     if not failing:
         return
@@ -184,9 +203,8 @@ def enforce(
     values = []
     for rule in rules:
         if df is not None and rule.position == r["position"] and rule.check_name == "accepted_values" and r["observed"]:
-            found = offending_values(df, rule.column_name, rule.accepted_values)
-            ranked = found.orderBy(F.col("row_count").desc(), rule.column_name).limit(top)
-            values = [row[0] for row in ranked.collect()]
+            found = offending_values(df, rule.column_name, rule.values)
+            values = [row[0] for row in found.orderBy(F.col("row_count").desc(), rule.column_name).collect()]
     raise QualityCheckError(layer, r["check_name"], r["column_name"], r["observed"], r["threshold"], values)
 
 
@@ -210,7 +228,7 @@ def rule_table_quality(df: DataFrame, rules: DataFrame, per_pass: int = 200) ->
     measure = ["check_name", "column_name", "accepted_values"]
     measures = rules.select(*measure).distinct().collect()
     if not measures:
-        raise ValueError("no rules given")
+        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
     numbered = [
         Rule(i, m.check_name, m.column_name, 0, None if m.accepted_values is None else tuple(m.accepted_values))
         for i, m in enumerate(measures)

@@ -17,7 +17,7 @@ from strata.operators.summary import revenue_ordering
 from strata.functions import strict_date
 from strata.operators import profiling
 from strata.plans import orders as preset
-from strata.plans import reports
+from strata.plans import reconciliation, reports, restatements
 from strata.plans.jobs import LayerPaths
 from strata.sources.layers import write_layer
 from strata.sources.tables import read_table
@@ -201,3 +201,30 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed revenue by first-order-month cohort and order month."""
     return reports.customer_cohorts(_priced(spark, tables_dir))
+
+
+def country_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of completed net revenue per country."""
+    return reports.country_revenue_trend(monthly_revenue_by_country(spark, tables_dir))
+
+
+def missed_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of discounted products whose category was missing or written differently."""
+    return reports.missed_discounts(_priced(spark, tables_dir))
+
+
+def revenue_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per order month as it stood at every month end."""
+    return restatements.revenue_as_reported(_records(spark, tables_dir))
+
+
+def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold groups that rows delivered more than 30 days after their order date change."""
+    return restatements.late_row_impact(_records(spark, tables_dir))
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost, deleted, differing and equal orders of the extract and the change feed."""
+    return reconciliation.reconcile_sources(
+        _records(spark, tables_dir), read_table(spark, tables_dir, "order_changes")
+    )

@@ -15,14 +15,17 @@ the same layers as one clean run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.pricing import money_as_double
-from strata.operators.quality import enforce, quality_report, run_gate
+from strata.operators.quality import QualityCheckError, broken_check, enforce, quality_report, run_gate
 from strata.operators.summary import revenue_totals, summary_from_totals
 from strata.plans import orders as preset
 from strata.plans.orders import DEFAULT_RULES, GOLD_SCHEMA, OrderRules
@@ -66,7 +69,7 @@ def read_csv_orders(spark: SparkSession, source: str) -> DataFrame:
 def ingest_records(records: DataFrame, bronze: str) -> int:
     """Store raw records unchanged as Bronze; returns the rows ingested."""
     n = write_layer(records, bronze)
-    log.info("bronze: %d rows ingested into %s", n, bronze)
+    log.info("bronze: %d rows of %d columns ingested into %s", n, len(records.columns), bronze)
     return n
 
 
@@ -169,30 +172,120 @@ def check_stored_silver(spark: SparkSession, silver: str, rules: OrderRules = DE
     return run_gate(read_silver(spark, silver, rules), preset.silver_stored_rules(rules), "silver")
 
 
-def gated_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """CSV -> Bronze -> Silver behind the full gate -> Gold; returns Gold.
+@dataclass(frozen=True)
+class StepResult:
+    """What a finished step of the gated run produced or, for a check, examined."""
+
+    step: str
+    row_count: int
+    column_count: int
+    rows_dropped: int | None = None
+
+
+GATED_STEPS = ("ingest", "refine", "check", "publish")
+
+
+def gated_steps(
+    spark: SparkSession, records: DataFrame, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES
+) -> Iterator[StepResult]:
+    """The steps of a run whose Silver must pass the full gate; yields after each one.
 
-    The CSV is read once (declared schema) into Bronze; Silver is computed
-    from stored Bronze and checked in one aggregation *before* it
-    replaces the layer, so a failed check leaves Silver and Gold as they were.  The
-    completed-order guard is part of the same aggregation and is enforced
-    after Silver is written, leaving Gold unchanged when it fails.
+    Silver is computed from stored Bronze and checked in one aggregation
+    *before* it replaces the layer, so a failed check leaves Silver and Gold
+    as they were.  The completed-order guard is part of the same aggregation
+    and is enforced after Silver is written, leaving Gold unchanged when it
+    fails.
     """
-    ingest_csv(spark, source, paths.bronze)
+    ingested = ingest_records(records, paths.bronze)
+    yield StepResult("ingest", ingested, len(records.columns))
     # Silver waits in a run folder until it has passed its checks.
     staged = f"{run_folder(spark, 'unchecked-silver')}/silver"
-    write_layer(preset.silver_orders(read_layer(spark, paths.bronze), rules), staged)
+    refined = write_layer(preset.silver_orders(read_layer(spark, paths.bronze), rules), staged)
     silver_df = read_layer(spark, staged)
+    yield StepResult("refine", refined, len(silver_df.columns), ingested - refined)
     suite = preset.silver_full_rules(rules)
     guard_pos = max(r.position for r in suite) + 1
     rows = quality_report(silver_df, [*suite, preset.completed_guard_rule(rules, guard_pos)]).collect()
     enforce([r for r in rows if r["position"] != guard_pos], "silver", silver_df, suite)
     silver_layer(spark, paths.silver, rules).replace(silver_df)
+    yield StepResult("check", refined, len(silver_df.columns))
     enforce([r for r in rows if r["position"] == guard_pos], "gold")
-    publish(spark, paths.silver, paths.gold, rules)
+    yield StepResult("publish", publish(spark, paths.silver, paths.gold, rules), len(GOLD_SCHEMA))
+
+
+def gated_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """CSV -> Bronze -> Silver behind the full gate -> Gold; returns Gold, or raises the failed check."""
+    for result in gated_steps(spark, read_csv_orders(spark, source), paths, rules):
+        log.info("gated run: %s done", result.step)
     return read_gold_exact(spark, paths.gold)
 
 
+RUN_LOG_SCHEMA = (
+    "source string, position int, step string, outcome string, row_count bigint, column_count int, "
+    "rows_dropped bigint, failed_check string, failed_column string, failed_count bigint"
+)
+
+
+def logged_run(
+    spark: SparkSession, source: str, records: DataFrame, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES
+) -> list[tuple]:
+    """Run the gated steps and return one log row per step (see ``RUN_LOG_SCHEMA``).
+
+    A failed check ends the run but not the caller: its step is logged as
+    failed with the check, and the steps after it as skipped.
+    """
+    rows = []
+    steps = gated_steps(spark, records, paths, rules)
+    failure = None
+    for position, step in enumerate(GATED_STEPS, 1):
+        entry = (source, position, step)
+        if failure is not None:
+            rows.append((*entry, "skipped", *[None] * 6))
+            continue
+        try:
+            done = next(steps)
+            rows.append((*entry, "done", done.row_count, done.column_count, done.rows_dropped, None, None, None))
+        except QualityCheckError as error:
+            failure = error
+            log.error("%s run stopped: %s", source, error)
+            rows.append((*entry, "failed", None, None, None, error.check_name, error.column_name, error.observed))
+    return rows
+
+
+def combined_run(
+    spark: SparkSession, csv_orders: DataFrame, records: DataFrame, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES
+) -> DataFrame:
+    """One Bronze, Silver and Gold from CSV drops and the database extract; returns Gold with ``csv_order_count``.
+
+    Silver keeps one row per order across both sources; an extracted row
+    beats a CSV row, which has no time of ingestion.  Rows with a negative
+    net revenue go to the quarantine with the name of the check they break.
+    The others must pass the whole suite and hold a completed order before
+    Silver and Gold are replaced.
+    """
+    csv_rows = csv_orders.withColumn("from_csv", F.lit(True))
+    bronze = records.withColumn("from_csv", F.lit(False)).unionByName(csv_rows, allowMissingColumns=True)
+    ingest_records(bronze, paths.bronze)
+    suite = preset.silver_full_rules(rules)
+    broken = broken_check([rule for rule in suite if rule.check_name == "non_negative"])
+    staged = f"{run_folder(spark, 'combined-silver')}/silver"
+    write_layer(preset.silver_orders(read_layer(spark, paths.bronze), rules).withColumn("failed_check", broken), staged)
+    checked = read_layer(spark, staged)
+    quarantined = write_layer(checked.where(F.col("failed_check").isNotNull()), paths.quarantine)
+    log.info("quarantine: %d rows written to %s", quarantined, paths.quarantine)
+    silver = checked.where(F.col("failed_check").isNull()).drop("failed_check")
+    run_gate(silver, suite, "silver")
+    run_gate(silver, [preset.completed_guard_rule(rules)], "gold")
+    silver_layer(spark, paths.silver, rules).replace(silver)
+    publish(spark, paths.silver, paths.gold, rules)
+    keys = ("country", "product", "category")
+    from_csv = preset.completed_orders(read_silver(spark, paths.silver, rules), rules).where("from_csv")
+    counts = from_csv.groupBy(*[F.col(k).alias(f"csv_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("csv_orders"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"csv_{k}")) for k in keys])
+    gold = read_gold_exact(spark, paths.gold).join(counts, same, "left")
+    return gold.select(*GOLD_SCHEMA.fieldNames(), F.coalesce("csv_orders", F.lit(0)).alias("csv_order_count"))
+
+
 def staged_run(spark: SparkSession, source: str, paths: LayerPaths, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """Ingest, refine, check stored Silver, publish: four jobs through
     stored layers.  Silver is written before its checks, so a failure

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.changes import current_state
-from strata.plans import incremental, jobs
+from strata.operators.changes import current_state, versions
+from strata.plans import incremental, jobs, restatements
 from strata.plans import orders as preset
 from strata.plans.orders import RAW_ORDER_SCHEMA
 from strata.sources import csv_files
@@ -130,6 +130,28 @@ def orders_staged_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.staged_run(spark, landing, paths)
 
 
+def orders_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log of the gated run over the CSV drops and over the database extract, step by step."""
+    folder = run_folder(spark, "run-log")
+    csv_orders = jobs.read_csv_orders(spark, land_csv_drops(spark, tables_dir, folder))
+    rows = []
+    for source, orders in (("csv", csv_orders), ("database", _records(spark, tables_dir))):
+        rows += jobs.logged_run(spark, source, orders, jobs.LayerPaths.under(f"{folder}/{source}"))
+    return spark.createDataFrame(rows, jobs.RUN_LOG_SCHEMA)
+
+
+def combined_sources_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run over the CSV drops and the database extract; returns Gold with the orders known from CSV only."""
+    folder = run_folder(spark, "combined-run")
+    csv_orders = jobs.read_csv_orders(spark, land_csv_drops(spark, tables_dir, folder))
+    return jobs.combined_run(spark, csv_orders, _records(spark, tables_dir), jobs.LayerPaths.under(folder))
+
+
+def status_rule_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold if statuses were standardised before the allow-list is applied, beside live Gold."""
+    return restatements.replay_status_rule(spark, _published(spark, tables_dir, "status-rule"))
+
+
 def _history_steps(records: DataFrame) -> list:
     return incremental.drop_groups(records, step="quarter")
 
@@ -191,6 +213,15 @@ def apply_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_state(state.read(), CHANGE_COLUMNS)
 
 
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with its period of validity, stored as a table."""
+    changes = read_table(spark, tables_dir, "order_changes")
+    columns = ["change_id", *[c for c in preset.ORDER_COLUMNS if c != "order_id"]]
+    path = f"{run_folder(spark, 'order-history')}/history"
+    write_layer(versions(changes, columns), path)
+    return read_layer(spark, path)
+
+
 def gold_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold over the change feed's current order state (no guard)."""
     orders = apply_order_changes(spark, tables_dir)

@@ -98,6 +98,8 @@ class OrderRules:
     date_column: str = "order_date"
     recency_column: str = "ingested_at"
     min_rows: int = 100
+    # Compare statuses with the allow-list only after they are standardised, so that "completed" passes.
+    standardize_status_first: bool = False
 
 
 DEFAULT_RULES = OrderRules()
@@ -106,7 +108,10 @@ DEFAULT_RULES = OrderRules()
 def filter_orders(df: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """Steps 1-4 of cleaning: row filters, standardisation and date parsing."""
     df = drop_missing_required(df, rules.required_columns)
-    df = filter_allowed_values(df, "status", rules.valid_statuses)
+    if rules.standardize_status_first:
+        df = filter_allowed_values(standardize_text(df, ["status"]), "status", rules.standard_statuses)
+    else:
+        df = filter_allowed_values(df, "status", rules.valid_statuses)
     df = standardize_text(df, [c for c in rules.text_columns if c in df.columns])
     return parse_dates(df, rules.date_column)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,53 @@ def monthly_revenue_by_country(priced: DataFrame, rules: OrderRules = DEFAULT_RU
     return agg.select("order_month", "country", cents_to_double(F.col("__c")).alias("total_revenue"), "order_count")
 
 
+def country_revenue_trend(monthly: DataFrame) -> DataFrame:
+    """Change of each country's monthly revenue against the calendar month before.
+
+    ``monthly`` is the report of :func:`monthly_revenue_by_country`.  A month
+    without a row is not bridged: the month after it has no previous revenue.
+    """
+    month = F.to_date(F.concat("order_month", F.lit("-01")))
+    history = Window.partitionBy("country").orderBy("order_month")
+    follows = F.lag(month).over(history) == F.add_months(month, -1)
+    trend = monthly.withColumn("previous_revenue", F.when(follows, F.lag("total_revenue").over(history)))
+    change = money_to_cents(F.col("total_revenue")) - money_to_cents(F.col("previous_revenue"))
+    return trend.select(
+        "order_month",
+        "country",
+        "total_revenue",
+        "previous_revenue",
+        cents_to_double(change).alias("revenue_change"),
+        F.try_divide(cents_to_double(change), "previous_revenue").alias("change_ratio"),
+    )
+
+
+def missed_discounts(priced: DataFrame, rules: OrderRules = DEFAULT_RULES, slices: int = 32) -> DataFrame:
+    """Orders of a discounted product that got no discount because of how their category is written.
+
+    A product belongs to the discounted category if more than half of its
+    orders say so.  Only products on which orders disagree are joined back.
+    Each of them is repeated for ``slices`` slices of the orders, so the
+    orders of one popular product are dealt over as many tasks.
+    """
+    discounted = F.col("category") == F.lit(rules.discount_category)
+    votes = priced.groupBy("product").agg(F.count(F.lit(1)).alias("all"), F.count(F.when(discounted, 1)).alias("for"))
+    disputed = votes.where((2 * F.col("for") > F.col("all")) & (F.col("for") < F.col("all")))
+    disputed = disputed.select("product", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    missed = priced.where(~F.coalesce(discounted, F.lit(False)) & F.col("total_revenue").isNotNull())
+    missed = missed.withColumn("slice", F.pmod(F.xxhash64(rules.key), F.lit(slices)).cast("int"))
+    discount = F.col("total_revenue") * F.lit(Decimal(str(rules.discount_rate)))
+    return missed.join(disputed, ["product", "slice"]).select(
+        rules.key,
+        "product",
+        "category",
+        "status",
+        F.col("net_revenue").cast("double").alias("net_revenue"),
+        discount.cast("double").alias("missed_discount"),
+        F.round(F.col("total_revenue") - discount, 2).cast("double").alias("corrected_net_revenue"),
+    )
+
+
 def top_products_per_country(gold: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` highest-revenue Gold rows per country (NULL is a country)."""
     ordering = [

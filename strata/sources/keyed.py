@@ -25,33 +25,52 @@ from strata.sources.layers import path_exists, read_layer, write_layer
 
 
 class Marker:
-    """A small text file recording work that must be finished after a stop."""
+    """A small text that survives a stop at any point, kept as numbered versions in a folder.
+
+    A version is written beside the others and then renamed to its number.
+    Nothing is ever overwritten, so a write that is cut short leaves the
+    version before it in force.  There is one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _fs(self):
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
+    def _open(self):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _versions(self) -> list[int]:
+        fs, folder = self._open()
+        names = [file.getPath().getName() for file in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(int(name) for name in names if name.isdigit())
 
     def read(self) -> str:
-        fs, jpath = self._fs()
-        if not fs.exists(jpath):
+        """The newest text, empty before the first one."""
+        versions = self._versions()
+        if not versions:
             return ""
-        stream = fs.open(jpath)
+        fs, folder = self._open()
+        stream = fs.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, str(versions[-1])))
         try:
             return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
         finally:
             stream.close()
 
     def write(self, text: str) -> None:
-        fs, jpath = self._fs()
-        out = fs.create(jpath, True)
+        fs, folder = self._open()
+        unfinished = self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{uuid.uuid4().hex}.unfinished")
+        out = fs.create(unfinished, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        self._publish(unfinished, max(self._versions(), default=0) + 1)
+
+    def _publish(self, unfinished, version: int) -> None:
+        fs, folder = self._open()
+        if not fs.rename(unfinished, self.spark._jvm.org.apache.hadoop.fs.Path(folder, str(version))):
+            raise OSError(f"could not publish version {version} of {self.path}")
 
 
 class KeyedLayer:

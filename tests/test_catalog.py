@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import catalog, layer_queries, operator_queries as ops
 from strata.plans import catalog_sql as sql
+from strata.plans import comparison_sql
 from strata.plans import orders as preset
 
 PAIRS = {
@@ -46,6 +47,13 @@ PAIRS = {
     "changes": (layer_queries.apply_order_changes, sql.APPLY_ORDER_CHANGES_SQL),
     "gold_changes": (layer_queries.gold_from_changes, sql.GOLD_FROM_CHANGES_SQL),
     "refresh": (layer_queries.gold_incremental_refresh, sql.GOLD_SUMMARY_SQL),
+    "as_reported": (catalog.revenue_as_reported, comparison_sql.REVENUE_AS_REPORTED_SQL),
+    "history": (layer_queries.order_history, comparison_sql.ORDER_HISTORY_SQL),
+    "reconciliation": (catalog.source_reconciliation, comparison_sql.SOURCE_RECONCILIATION_SQL),
+    "late_rows": (catalog.late_row_impact, comparison_sql.LATE_ROW_IMPACT_SQL),
+    "status_replay": (layer_queries.status_rule_replay, comparison_sql.STATUS_RULE_REPLAY_SQL),
+    "missed_discounts": (catalog.missed_discounts, comparison_sql.MISSED_DISCOUNTS_SQL),
+    "trend": (catalog.country_revenue_trend, comparison_sql.COUNTRY_REVENUE_TREND_SQL),
     "op_required": (ops.required_present, sql.REQUIRED_PRESENT_SQL),
     "op_allowed": (ops.allowed_status, sql.ALLOWED_STATUS_SQL),
     "op_completed": (ops.completed_priced, sql.COMPLETED_PRICED_SQL),
@@ -108,7 +116,8 @@ def test_query_matches_reference_sql(spark, tables, duck, name):
 
 
 ODD_NAMES = ["cleaned", "priced", "gold", "rule_table", "duplicates", "batches", "rejected", "nulls",
-             "changes", "gold_changes", "refresh", "transitions", "op_latest", "raw_checks"]
+             "changes", "gold_changes", "refresh", "transitions", "op_latest", "raw_checks",
+             "as_reported", "history", "reconciliation", "late_rows", "status_replay", "missed_discounts", "trend"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)

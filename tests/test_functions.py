@@ -17,6 +17,7 @@ from strata.functions import (
     strict_int,
     strict_long,
 )
+from strata.operators.cleaning import drop_missing_required
 
 
 def _strict_date_py(s):
@@ -80,3 +81,9 @@ def test_cents_round_trip(spark):
     rows = df.select(money_to_cents(F.col("v")).alias("c"), cents_to_double(money_to_cents(F.col("v"))).alias("d")).collect()
     assert [r.c for r in rows] == [0, 179820, -200, 1, 12345678901234, None]
     assert [r.d for r in rows] == [0.0, 1798.2, -2.0, 0.01, 123456789012.34, None]
+
+
+def test_required_columns_drop_nan_in_floating_columns(spark):
+    rows = [(1.0, "a"), (float("nan"), "b"), (None, "c"), (0.0, None), (2.0, "")]
+    kept = drop_missing_required(spark.createDataFrame(rows, "x double, s string"), ["x", "s"])
+    assert [tuple(r) for r in kept.collect()] == [(1.0, "a"), (2.0, "")]

@@ -4,11 +4,13 @@ import datetime as dt
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.changes import current_state, latest_changes
 from strata.plans import incremental, jobs
 from strata.plans import orders as preset
+from strata.sources.keyed import Marker
 from tests.test_layers_and_runs import RECORD_SCHEMA
 
 
@@ -107,6 +109,26 @@ def test_step_stopped_after_staging_is_finished(spark, tmp_folder):
     assert _rows(silver.read()) == _rows(preset.silver_orders(records))
 
 
+def test_a_list_of_parts_cut_short_keeps_the_layer(spark, tmp_folder, monkeypatch):
+    """A stop after the new list is written but before it is published."""
+    records = _history(spark)
+    silver = incremental.silver_layer(spark, f"{tmp_folder}/silver")
+    incremental.merge_drop(records.where("batch_date = date'2024-01-01'"), silver)
+    incremental.merge_drop(records.where("batch_date = date'2024-01-02'"), silver)
+    before = _rows(silver.read())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Marker, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.merge_drop(records.where("batch_date > date'2024-01-02'"), silver)
+    assert _rows(silver.read()) == before
+    incremental.merge_drop(records.where("batch_date > date'2024-01-02'"), silver)
+    assert _rows(silver.read()) == _rows(preset.silver_orders(records))
+
+
 def test_replayed_drop_rewrites_no_gold_folder(spark, tmp_folder):
     records = _history(spark)
     silver, gold = incremental.silver_layer(spark, f"{tmp_folder}/silver"), f"{tmp_folder}/gold"

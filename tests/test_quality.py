@@ -70,9 +70,9 @@ def test_empty_input(spark):
 
 
 def test_broken_rule_fails_closed(spark):
-    df = spark.createDataFrame([(1,)], "k int")
-    rules = [Rule(1, "not_null", None), Rule(2, "accepted_values", "k", accepted_values=("1", None)),
-             Rule(3, "not_null", "missing_column")]
+    df = spark.createDataFrame([(1, "-1")], "k int, text string")
+    rules = [Rule(1, "not_null", None), Rule(2, "accepted_values", "k"),
+             Rule(3, "not_null", "missing_column"), Rule(4, "non_negative", "text")]
     rows = quality_report(df, rules).collect()
     assert all(r.observed is None and r.passed is False for r in rows)
 
@@ -136,3 +136,27 @@ def test_failed_accepted_values_check_names_the_values(spark):
     with pytest.raises(QualityCheckError, match="lost.*gone") as err:
         run_gate(df, [Rule(1, "accepted_values", "status", accepted_values=("A",))], "silver")
     assert err.value.values == ["lost", "gone"] and err.value.observed == 3
+
+
+def test_null_in_a_list_of_accepted_values_is_ignored(spark):
+    df = spark.createDataFrame([("A",), ("B",), (None,)], "s string")
+    rules = [Rule(1, "accepted_values", "s", accepted_values=("A", None)), Rule(2, "any_match", "s", accepted_values=(None,))]
+    assert [r.observed for r in quality_report(df, rules).collect()] == [1, 0]
+
+
+def test_first_of_two_failures_at_one_position_has_the_lower_id(spark):
+    df = spark.createDataFrame([(None,)], "k int")
+    rules = [Rule(1, "not_null", "k", rule_set="a", rule_id=i) for i in (7, 3, 5)]
+    assert [r.rule_id for r in with_first_failure(quality_report(df, rules)).where("first_failure").collect()] == [3]
+
+
+def test_an_empty_rule_table_gives_an_empty_report(spark):
+    schema = "rule_id long, rule_set string, position int, check_name string, column_name string, threshold long, accepted_values array<string>"
+    assert rule_table_quality(spark.range(3), spark.createDataFrame([], schema)).count() == 0
+
+
+def test_every_unexpected_value_is_named(spark):
+    df = spark.range(30).selectExpr("concat('v', id) AS s")
+    with pytest.raises(QualityCheckError) as err:
+        run_gate(df, [Rule(1, "accepted_values", "s", accepted_values=("v0",))], "silver")
+    assert sorted(err.value.values) == sorted(f"v{i}" for i in range(1, 30))
