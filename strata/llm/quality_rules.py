@@ -83,7 +83,7 @@ def fit_votes(
 
     Each round estimates how often a rule votes on good and on bad
     documents, which gives its accuracy, and from that the posterior of
-    every pattern, which then counts for its likelier class.  The first
+    every pattern, by which its documents count for either class.  The first
     posterior doubts every document with a vote to drop.  An abstention
     carries no weight.  ``smoothing`` adds that many imagined
     documents with and without a vote, so a rare vote never decides alone.
@@ -97,7 +97,7 @@ def fit_votes(
     right = np.where(patterns.sum(axis=0) > 0, trust, 1 - trust)
     prior_votes = np.stack([right, 1 - right]) * (counts @ voted)
     for _ in range(rounds):
-        mass = np.stack([good > 0.5, good <= 0.5]) * counts
+        mass = np.stack([good, 1 - good]) * counts
         size = mass.sum(axis=1)
         rates = (mass @ voted + prior_votes + smoothing) / (size[:, None] + prior_votes + 2 * smoothing)
         weights = np.log(rates[0] / rates[1])
