@@ -2,9 +2,8 @@
 
 With token shares q of the sources, source s gets the weight q_s ** a / sum
 of all q ** a.  At a = 1 the corpus stays as it is; towards a = 0 all
-sources weigh the same and small ones are repeated more.  For a target
-entropy the exponent is bisected; the lowest one that a repetition limit
-allows is solved exactly.  The weights are then realised as a plan: every
+sources weigh the same and small ones are repeated more.  The exponent is
+bisected to meet a target entropy or a repetition limit.  The weights are then realised as a plan: every
 source is read in passes, each pass in a new random order, and cut into
 blocks in which every source has its share of the block's token budget.
 """
@@ -47,15 +46,26 @@ def _entropy_exponent(sources: DataFrame, target: float, tolerance: float = 1e-9
     return low
 
 
+def _repetition_exponent(spread: float, max_repeats: float, tolerance: float = 1e-12) -> float:
+    """Lowest exponent in [0, 1] that reads the smallest source at most ``max_repeats`` times.
+
+    The largest source is read once and the smallest one exp((1 - a) *
+    ``spread``) times, where ``spread`` is the difference of their log shares.
+    """
+    limit = math.log(max(max_repeats, 1.0))
+    if spread <= limit:
+        return 0.0
+    low, high = 0.0, 1.0
+    while high - low > tolerance:
+        middle = (low + high) / 2
+        low, high = (low, middle) if (1 - middle) * spread <= limit else (middle, high)
+    return high
+
+
 def choose_exponent(
     sources: DataFrame, target_entropy: float | None = None, max_repeats: float | None = None
 ) -> float:
-    """Exponent for sources with ``log_share``; the repetition limit wins over the entropy.
-
-    The largest source is read once and the smallest one
-    (q_max / q_min) ** (1 - a) times, which gives the lowest exponent that
-    a repetition limit allows.
-    """
+    """Exponent for sources with ``log_share``; the repetition limit wins over the entropy."""
     row = sources.agg(F.max("log_share"), F.min("log_share")).first()
     if row[0] is None or row[0] == row[1]:
         return 1.0
@@ -63,7 +73,7 @@ def choose_exponent(
     if target_entropy is None and max_repeats is not None:
         exponent = 0.0
     if max_repeats is not None:
-        exponent = max(exponent, 1 - math.log(max(max_repeats, 1.0)) / (row[0] - row[1]))
+        exponent = max(exponent, _repetition_exponent(row[0] - row[1], max_repeats))
     return exponent
 
 
