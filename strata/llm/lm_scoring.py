@@ -95,13 +95,23 @@ class BlockTokens:
             yield kind, keys, np.bincount(index[self.training], minlength=len(keys)).astype(np.uint32)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Non-negative integers in the smallest type that holds them all; most counts take one byte."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` integers of ``packed``."""
+    return np.frombuffer(data, dtype=f"u{len(data) // max(size, 1) or 1}").astype(np.int64)
+
+
 def _slices(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each key; sorted keys get ascending buckets."""
     return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
 def count_tokens(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Training counts for every block's keys: (``block``, ``kind``, ``bucket``, ``counts``).
+    """Training counts for every block's keys: (``block``, ``kind``, ``bucket``, ``size``, ``counts``).
 
     One answer of each bucket also carries the bucket's ``total`` count and
     the number of ``distinct`` keys seen in training.
@@ -118,18 +128,19 @@ def count_tokens(blocks: DataFrame, buckets: int) -> DataFrame:
                             "kind": kind,
                             "bucket": number,
                             "keys": [part.tobytes() for part in np.split(keys, first[1:])],
-                            "counts": [part.tobytes() for part in np.split(counts, first[1:])],
+                            "counts": [packed(part) for part in np.split(counts, first[1:])],
                         }
                     )
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         keys = [np.frombuffer(x, dtype=np.uint64) for x in asked["keys"]]
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in asked["counts"]])
+        counts = np.concatenate([unpacked(x, len(k)) for x, k in zip(asked["counts"], keys)])
         total = np.bincount(index, weights=counts, minlength=len(distinct)).astype(np.int64)
         parts = np.split(total[index], np.cumsum([len(k) for k in keys])[:-1])
         out = asked[["block", "kind", "bucket"]].copy()
-        out["counts"] = [part.tobytes() for part in parts]
+        out["size"] = [len(part) for part in parts]
+        out["counts"] = [packed(part) for part in parts]
         out["total"], out["distinct"] = 0, 0
         out.iloc[0, out.columns.get_loc("total")] = int(total.sum())
         out.iloc[0, out.columns.get_loc("distinct")] = int((total > 0).sum())
@@ -137,7 +148,7 @@ def count_tokens(blocks: DataFrame, buckets: int) -> DataFrame:
 
     asked = blocks.mapInPandas(ask, "block long, kind int, bucket long, keys binary, counts binary")
     return asked.groupBy("kind", "bucket").applyInPandas(
-        answer, "block long, kind int, bucket long, counts binary, total long, distinct long"
+        answer, "block long, kind int, bucket long, size int, counts binary, total long, distinct long"
     )
 
 
@@ -146,8 +157,8 @@ def _with_counts(block: pd.DataFrame, answers: pd.DataFrame) -> tuple[BlockToken
     tokens = BlockTokens(block.iloc[0])
     answers = answers.sort_values("bucket")
     word, bigram = (
-        np.frombuffer(b"".join(answers.loc[answers["kind"] == kind, "counts"]), dtype=np.int64)
-        for kind in (WORDS, BIGRAMS)
+        np.concatenate([unpacked(data, size) for data, size in zip(own["counts"], own["size"])])
+        for own in (answers[answers["kind"] == kind] for kind in (WORDS, BIGRAMS))
     )
     return tokens, word[tokens.word], word[tokens.context], bigram[tokens.bigram]
 
@@ -190,8 +201,9 @@ def score_texts(df: DataFrame, training: Column, key: str = "doc_id", text: str
     ``score`` (the interpolated model).
     """
     blocks = stored(pack_blocks(df, key, text, training), "text-blocks")
-    number = max(blocks.count(), 1)
-    answers = stored(count_tokens(blocks, number), "token-counts")
+    # A key range takes about as much room as the requests of two blocks.
+    ranges = max(-(-blocks.count() // 2), 1)
+    answers = stored(count_tokens(blocks, ranges), "token-counts")
     total, distinct = answers.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("distinct")).first()
     total, distinct = total or 0, distinct or 0
     uniform = 1 / (distinct + 1)
