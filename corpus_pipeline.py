@@ -33,8 +33,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_first_of_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, that with the smallest id."""
-    return _without(docs, near_duplicate_classes(docs).where("doc_id <> class_id"))
+    """One row of each class of near duplicates, that with the smallest id.
+
+    Rows are told apart by a number of their own, so copies that share an id
+    or have none are dropped like any other.
+    """
+    row = "row of the stage"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicate_classes(numbered, key=row).join(numbered.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    firsts = classes.groupBy("class_id").agg(first.alias("first")).select(F.col("first")[row].alias(row))
+    return numbered.join(firsts, row, "left_semi").select(docs.columns)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,13 +53,13 @@ def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents in training order, those of small sources up to twice."""
-    plan = mix_sources(docs, max_repeats=2.0).select("doc_id", "pass", "block", "rank")
-    plan = plan.dropDuplicates(["doc_id", "pass"])
+    plan = mix_sources(docs, max_repeats=2.0).dropDuplicates(["doc_id", "pass"]).select("doc_id", "block", "rank")
+    rows = docs.select(F.struct("*").alias("row"))  # whatever its columns are called
     return (
-        docs.join(plan, "doc_id", "left")
+        rows.join(plan, F.col("row.doc_id") == F.col("doc_id"), "left")
         .repartitionByRange("block", "rank")
         .sortWithinPartitions("block", "rank")
-        .select(docs.columns)
+        .select("row.*")
     )
 
 
