@@ -17,7 +17,7 @@ from strata.operators.summary import revenue_ordering
 from strata.functions import strict_date
 from strata.operators import profiling
 from strata.plans import orders as preset
-from strata.plans import reconciliation, reports, restatements
+from strata.plans import marts, reconciliation, reports, restatements
 from strata.plans.jobs import LayerPaths
 from strata.sources.layers import write_layer
 from strata.sources.tables import read_table
@@ -228,3 +228,13 @@ def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.reconcile_sources(
         _records(spark, tables_dir), read_table(spark, tables_dir, "order_changes")
     )
+
+
+def stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered records whose status the change feed contradicted at that moment."""
+    return reconciliation.stale_deliveries(_records(spark, tables_dir), read_table(spark, tables_dir, "order_changes"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought by the same customers, and how much more often than by chance."""
+    return marts.bought_together(_priced(spark, tables_dir), f"{run_folder(spark, 'bought-together')}/baskets")

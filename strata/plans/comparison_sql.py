@@ -120,3 +120,28 @@ paired AS (
    AND p.order_month = strftime(CAST(m.order_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 )
 SELECT *, revenue_change / nullif(previous_revenue, 0) AS change_ratio FROM paired"""
+
+STALE_DELIVERIES_SQL = f"""
+WITH versions AS ({ORDER_HISTORY_SQL}),
+matched AS (
+  SELECT r.order_id, r.batch_date, r.ingested_at, r.status AS delivered_status, v.status AS feed_status, v.valid_from AS feed_since
+  FROM order_records r JOIN versions v ON r.order_id = v.order_id AND v.valid_from <= r.ingested_at
+   AND (v.valid_to IS NULL OR r.ingested_at < v.valid_to)
+  WHERE {_STD.format(c='r.status')} IS DISTINCT FROM {_STD.format(c='v.status')}
+)
+SELECT m.*, CASE WHEN EXISTS (
+    SELECT 1 FROM versions e WHERE e.order_id = m.order_id AND e.valid_from < m.feed_since
+    AND {_STD.format(c='e.status')} IS NOT DISTINCT FROM {_STD.format(c='m.delivered_status')}
+  ) THEN 'outdated' ELSE 'unexpected' END AS reason
+FROM matched m"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {PRICED_CTE},
+bought AS (SELECT DISTINCT customer_id, product FROM priced WHERE status = 'COMPLETED' AND customer_id <> 1),
+buyers AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS customers_both
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product < b.product GROUP BY ALL
+)
+SELECT product_a, product_b, customers_both, a.n AS customers_a, b.n AS customers_b,
+       customers_both * CAST((SELECT count(DISTINCT customer_id) FROM bought) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product = product_a JOIN buyers b ON b.product = product_b"""

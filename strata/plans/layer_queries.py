@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.changes import current_state, versions
-from strata.plans import incremental, jobs, restatements
+from strata.plans import incremental, jobs, marts, restatements
 from strata.plans import orders as preset
 from strata.plans.orders import RAW_ORDER_SCHEMA
 from strata.sources import csv_files
@@ -152,6 +152,24 @@ def status_rule_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restatements.replay_status_rule(spark, _published(spark, tables_dir, "status-rule"))
 
 
+def conformed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold in which spellings that differ only in case or white space form one group."""
+    paths = _published(spark, tables_dir, "conformed-gold")
+    return marts.conform_gold(jobs.read_gold_totals(spark, paths.gold).drop("__folder"), f"{paths.gold}_conformed")
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str, first_load_until: str = "2024-01-01") -> DataFrame:
+    """Load Silver into a star schema twice, first as it was on an earlier day; returns facts and members."""
+    records = _records(spark, tables_dir)
+    root = f"{run_folder(spark, 'warehouse')}/star"
+    for delivered in (records.where(F.col("batch_date") < F.lit(first_load_until).cast("date")), records):
+        marts.load_warehouse(preset.silver_orders(delivered), root)
+    return marts.read_warehouse(spark, root).select(
+        "order_id", "customer_id", "order_date", "status", "product_key", "product", "category", "country_key",
+        "country", "quantity", "total_revenue", "discount", "net_revenue",
+    )
+
+
 def _history_steps(records: DataFrame) -> list:
     return incremental.drop_groups(records, step="quarter")
 

@@ -54,6 +54,8 @@ PAIRS = {
     "status_replay": (layer_queries.status_rule_replay, comparison_sql.STATUS_RULE_REPLAY_SQL),
     "missed_discounts": (catalog.missed_discounts, comparison_sql.MISSED_DISCOUNTS_SQL),
     "trend": (catalog.country_revenue_trend, comparison_sql.COUNTRY_REVENUE_TREND_SQL),
+    "stale": (catalog.stale_deliveries, comparison_sql.STALE_DELIVERIES_SQL),
+    "together": (catalog.products_bought_together, comparison_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "op_required": (ops.required_present, sql.REQUIRED_PRESENT_SQL),
     "op_allowed": (ops.allowed_status, sql.ALLOWED_STATUS_SQL),
     "op_completed": (ops.completed_priced, sql.COMPLETED_PRICED_SQL),
@@ -117,7 +119,8 @@ def test_query_matches_reference_sql(spark, tables, duck, name):
 
 ODD_NAMES = ["cleaned", "priced", "gold", "rule_table", "duplicates", "batches", "rejected", "nulls",
              "changes", "gold_changes", "refresh", "transitions", "op_latest", "raw_checks",
-             "as_reported", "history", "reconciliation", "late_rows", "status_replay", "missed_discounts", "trend"]
+             "as_reported", "history", "reconciliation", "late_rows", "status_replay", "missed_discounts", "trend",
+             "stale", "together"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)

@@ -40,7 +40,9 @@ def _skewed(spark, n=3000, seed=11):
 
 def _survivor_key(r):
     # latest ingested_at, then the other columns ascending (standardised), NULLs last
-    std = lambda v: None if v is None else v.upper().strip(" ")
+    def std(v):
+        return None if v is None else v.upper().strip(" ")
+
     vals = (r[1], std(r[2]), r[3], r[4], r[5], r[6], std(r[7]), std(r[8]), r[9])
     return (-r[10].timestamp(),) + tuple((v is None, v if v is not None else 0) for v in vals)
 
