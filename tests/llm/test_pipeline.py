@@ -27,9 +27,10 @@ def documents(spark, rows):
 def test_near_copies_leave_one_row_whatever_their_ids(spark, folder):
     copy, other = " ".join(words(1, 50)), " ".join(words(2, 50))
     rows = [(7, copy), (7, copy), (None, copy), (None, copy), (3, copy), (3, other), (8, other)]
-    docs = documents(spark, [(key, text, "en", "a") for key, text in rows])
-    kept = corpus_pipeline.keep_first_of_class(spark, docs, folder)
-    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(3, copy), (3, other)])
+    for some in (rows, rows[:2], rows[2:4], rows[4:]):
+        docs = documents(spark, [(key, text, "en", "a") for key, text in some])
+        kept = corpus_pipeline.keep_one_of_class(spark, docs, folder).collect()
+        assert sorted(r.text for r in kept) == sorted({text for _, text in some})
 
 
 def test_mixing_reads_every_row_and_repeats_small_sources(spark, folder):
