@@ -32,18 +32,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return _without(docs, scored.where(~F.col("accepted")))
 
 
-def keep_first_of_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each class of near duplicates, that with the smallest id.
+def keep_one_of_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each class of near duplicates.
 
-    Rows are told apart by a number of their own, so copies that share an id
-    or have none are dropped like any other.
+    Rows are told apart by a hash of their id and text, and the smallest hash
+    stays, so copies that share an id or have none are dropped like any
+    other.  Rows equal in both are reduced to one.
     """
     row = "row of the stage"
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    classes = near_duplicate_classes(numbered, key=row).join(numbered.select(row, "doc_id"), row)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
-    firsts = classes.groupBy("class_id").agg(first.alias("first")).select(F.col("first")[row].alias(row))
-    return numbered.join(firsts, row, "left_semi").select(docs.columns)
+    named = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    classes = stored(near_duplicate_classes(named, key=row), "classes")
+    stays = F.col(row) == F.col("class_id")
+    kept = named.join(classes.where(~stays).select(row).distinct(), row, "left_anti")
+    repeated = stored(classes.where(stays).groupBy(row).count().where("count > 1").select(row), "repeated")
+    if not repeated.isEmpty():
+        equal = kept.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, row, "left_anti").unionByName(equal)
+    return kept.select(docs.columns)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,7 +79,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 STAGES = [
     ("quality", keep_good),
-    ("near_dedup", keep_first_of_class),
+    ("near_dedup", keep_one_of_class),
     ("decontamination", keep_clean),
     ("mixing", mix),
     ("tokens", tokenize),
