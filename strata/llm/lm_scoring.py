@@ -12,6 +12,12 @@ counts of just the words and bigrams in it, already summed over the block,
 so a frequent word is one entry per block.  The requests are dealt out by
 key range, summed there and answered, and each block is scored with its
 answers.
+
+The number of key ranges grows with the corpus, and rows from every block to
+every range would grow with its square.  A block therefore sends at most
+``FANOUT`` rows of each kind.  Where there are more ranges, relays merge the
+requests of many blocks for one part of the keys, ask the ranges within that
+part, and hand the answers back.
 """
 
 from __future__ import annotations
@@ -30,6 +36,10 @@ from strata.llm.texts import hashed_words, in_chunks, mixed, stored
 END = b"\n"  # no word: it is white space
 STEP = np.uint64(0x9E3779B97F4A7C15)
 WORDS, BIGRAMS = 0, 1
+FANOUT = 4096  # a block's row then holds some hundred keys
+
+ASKED = "block long, kind int, bucket long, keys binary, counts binary"
+ANSWERED = "block long, kind int, bucket long, size int, counts binary, total long, distinct long"
 
 BLOCK = "block long, docs array<long>, training array<boolean>, sizes array<int>, text binary, bytes long"
 
@@ -110,45 +120,94 @@ def _slices(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
-def count_tokens(blocks: DataFrame, buckets: int) -> DataFrame:
+def _requests(sender: int, kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pd.DataFrame:
+    """One row for each bucket that has any of the sorted ``keys``."""
+    number, first = np.unique(_slices(keys, buckets), return_index=True)
+    return pd.DataFrame(
+        {
+            "block": sender,
+            "kind": kind,
+            "bucket": number,
+            "keys": [part.tobytes() for part in np.split(keys, first[1:])],
+            "counts": [packed(part) for part in np.split(counts, first[1:])],
+        }
+    )
+
+
+def _summed(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys of all requests, their summed counts, each asked key's place there and keys per request."""
+    keys = [np.frombuffer(x, dtype=np.uint64) for x in asked["keys"]]
+    distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([unpacked(x, len(k)) for x, k in zip(asked["counts"], keys)])
+    total = np.bincount(index, weights=counts, minlength=len(distinct)).astype(np.int64)
+    return distinct, total, index, np.array([len(k) for k in keys])
+
+
+def _answers(asked: pd.DataFrame, counts: np.ndarray, sizes: np.ndarray, total: int, distinct: int) -> pd.DataFrame:
+    """``counts`` cut up among the requests; the first answer carries ``total`` and ``distinct``."""
+    out = asked[["block", "kind", "bucket"]].copy()
+    out["size"] = sizes
+    out["counts"] = [packed(part) for part in np.split(counts, np.cumsum(sizes)[:-1])]
+    out["total"], out["distinct"] = 0, 0
+    out.iloc[0, out.columns.get_loc("total")] = int(total)
+    out.iloc[0, out.columns.get_loc("distinct")] = int(distinct)
+    return out
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Answers of one key range to all its requests."""
+    _, total, index, sizes = _summed(asked)
+    return _answers(asked, total[index], sizes, total.sum(), (total > 0).sum())
+
+
+def count_tokens(blocks: DataFrame, n_blocks: int, fanout: int | None = None) -> DataFrame:
     """Training counts for every block's keys: (``block``, ``kind``, ``bucket``, ``size``, ``counts``).
 
-    One answer of each bucket also carries the bucket's ``total`` count and
-    the number of ``distinct`` keys seen in training.
+    Some answers also carry a ``total`` count and a number of ``distinct``
+    keys seen in training, which add up to those of the corpus.
     """
+    fanout = fanout or FANOUT
+    # A key range takes about as much room as the requests of two blocks.
+    ranges = max(-(-n_blocks // 2), 1)
+    buckets = min(ranges, fanout)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 for kind, keys, counts in BlockTokens(row).requests():
-                    number, first = np.unique(_slices(keys, buckets), return_index=True)
-                    yield pd.DataFrame(
-                        {
-                            "block": row["block"],
-                            "kind": kind,
-                            "bucket": number,
-                            "keys": [part.tobytes() for part in np.split(keys, first[1:])],
-                            "counts": [packed(part) for part in np.split(counts, first[1:])],
-                        }
-                    )
-
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(x, dtype=np.uint64) for x in asked["keys"]]
-        distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([unpacked(x, len(k)) for x, k in zip(asked["counts"], keys)])
-        total = np.bincount(index, weights=counts, minlength=len(distinct)).astype(np.int64)
-        parts = np.split(total[index], np.cumsum([len(k) for k in keys])[:-1])
-        out = asked[["block", "kind", "bucket"]].copy()
-        out["size"] = [len(part) for part in parts]
-        out["counts"] = [packed(part) for part in parts]
-        out["total"], out["distinct"] = 0, 0
-        out.iloc[0, out.columns.get_loc("total")] = int(total.sum())
-        out.iloc[0, out.columns.get_loc("distinct")] = int((total > 0).sum())
-        return out
-
-    asked = blocks.mapInPandas(ask, "block long, kind int, bucket long, keys binary, counts binary")
-    return asked.groupBy("kind", "bucket").applyInPandas(
-        answer, "block long, kind int, bucket long, size int, counts binary, total long, distinct long"
+                    yield _requests(row["block"], kind, keys, counts, buckets)
+
+    asked = blocks.mapInPandas(ask, ASKED)
+    if ranges <= fanout:
+        return asked.groupBy("kind", "bucket").applyInPandas(_answer, ANSWERED)
+
+    # Every bucket is cut into equally many ranges.  A relay merges what about
+    # ``fanout`` blocks ask of one bucket: as many keys as one block has.
+    finer = -(-ranges // buckets)
+    relay = F.pmod(F.xxhash64("block"), F.lit(-(-n_blocks // fanout)))
+    asked = stored(asked.withColumn("relay", relay), "token-requests")
+
+    def merge(asked: pd.DataFrame) -> pd.DataFrame:
+        keys, counts, _, _ = _summed(asked)
+        first = asked.iloc[0]
+        return _requests(first["relay"], first["kind"], keys, counts, buckets * finer)
+
+    def hand_back(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        _, _, index, sizes = _summed(asked)
+        answers = answers.sort_values("bucket")
+        counts = np.concatenate([unpacked(data, size) for data, size in zip(answers["counts"], answers["size"])])
+        return _answers(asked, counts[index], sizes, answers["total"].sum(), answers["distinct"].sum())
+
+    merged = asked.groupBy("relay", "kind", "bucket").applyInPandas(merge, ASKED)
+    answers = (
+        merged.groupBy("kind", "bucket")
+        .applyInPandas(_answer, ANSWERED)
+        .withColumn("part", F.floor(F.col("bucket") / finer))
+    )
+    return (
+        asked.groupBy("relay", "kind", "bucket")
+        .cogroup(answers.groupBy("block", "kind", "part"))
+        .applyInPandas(hand_back, ANSWERED)
     )
 
 
@@ -201,9 +260,7 @@ def score_texts(df: DataFrame, training: Column, key: str = "doc_id", text: str
     ``score`` (the interpolated model).
     """
     blocks = stored(pack_blocks(df, key, text, training), "text-blocks")
-    # A key range takes about as much room as the requests of two blocks.
-    ranges = max(-(-blocks.count() // 2), 1)
-    answers = stored(count_tokens(blocks, ranges), "token-counts")
+    answers = stored(count_tokens(blocks, blocks.count()), "token-counts")
     total, distinct = answers.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("distinct")).first()
     total, distinct = total or 0, distinct or 0
     uniform = 1 / (distinct + 1)
