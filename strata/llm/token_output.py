@@ -26,8 +26,7 @@ from strata.llm.texts import in_chunks
 
 SHARD_TOKENS = 1 << 19
 SYMBOLS = 1 << 16  # ids and rules together, so that a symbol takes two bytes
-ROUNDS = 4
-MIN_COUNT = 16
+MIN_COUNT = 5  # a rule takes as much room as four symbols
 CACHED_WORDS = 600_000
 
 SHARDS = (
@@ -99,19 +98,20 @@ def compress(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the sequence, the rules (pairs of symbols), tokens per rule and the new ``starts``.
 
-    Each round replaces all frequent pairs at once, from the left where
-    they overlap.  ``end`` is never part of a pair, so no rule reaches over
-    the end of a document.
+    Each round replaces the most frequent pairs at once, from the left where
+    they overlap, and spends at most half of the free symbols, so that pairs
+    which only arise from its rules get theirs.  It ends when no pair is
+    frequent or no symbol is free.  ``end`` is never part of a pair, so no
+    rule reaches over the end of a document.
     """
     sequence = ids.astype(np.uint32)
     tokens = np.ones(SYMBOLS, dtype=np.int64)
     rules = np.zeros((0, 2), dtype=np.uint32)
-    for step in range(ROUNDS):
-        free = (SYMBOLS - first_rule - len(rules)) // (ROUNDS - step)
+    while free := SYMBOLS - first_rule - len(rules):
         pairs = (sequence[:-1] << np.uint32(16)) | sequence[1:]
         inner = (sequence[:-1] != end) & (sequence[1:] != end)
         found, counts = np.unique(pairs[inner], return_counts=True)
-        best = np.argsort(-counts, kind="stable")[:free]
+        best = np.argsort(-counts, kind="stable")[: -(-free // 2)]
         chosen = np.sort(found[best[counts[best] >= MIN_COUNT]])
         if not len(chosen):
             break
