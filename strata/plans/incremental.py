@@ -11,7 +11,8 @@ Gold is stored with additive totals.  A drop changes Gold by the totals
 of its orders' new rows minus those of their old rows; only the groups
 and country folders that delta touches are rewritten, and a group whose
 count drops to zero disappears.  A step writes as much as its drop and the
-touched countries hold; to find the old rows of its orders it scans Silver.
+touched countries hold; to find the old rows of its orders it scans Silver
+between their lowest and highest id.
 """
 
 from __future__ import annotations

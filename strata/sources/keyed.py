@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.cleaning import dedupe_by_key
 from strata.sources.layers import path_exists, read_layer, write_layer
@@ -104,7 +105,9 @@ class KeyedLayer:
         if drops:
             rows = rows.unionByName(self.spark.read.parquet(*drops), allowMissingColumns=True)
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+            # Stored files are sorted by key, so their readers skip what lies outside the range.
+            low, high = keys.agg(F.min(self.key), F.max(self.key)).first()
+            rows = rows.where(F.col(self.key).between(low, high)).join(keys, self.key, "left_semi")
         return self.best(rows) if drops else rows
 
     def best(self, rows: DataFrame) -> DataFrame:

@@ -46,6 +46,18 @@ def test_merge_equals_rebuild_in_any_order(spark, tmp_folder):
     assert _rows(silver.read()) == want
 
 
+def test_reading_some_keys_skips_files_outside_their_range(spark, tmp_folder, capsys):
+    silver = incremental.silver_layer(spark, f"{tmp_folder}/silver")
+    incremental.merge_drop(_history(spark), silver)
+    everything = silver.read()
+    wanted = [r.order_id for r in everything.orderBy("order_id").limit(3).collect()]
+    found = silver.read(spark.createDataFrame([(key,) for key in wanted], "order_id bigint"))
+    assert _rows(found) == _rows(everything.where(F.col("order_id").isin(wanted)))
+    found.explain()
+    assert f"LessThanOrEqual(order_id,{wanted[-1]})" in capsys.readouterr().out
+    assert silver.read(spark.createDataFrame([], "order_id bigint")).count() == 0
+
+
 def test_refresh_and_backfill_equal_full_gold(spark, tmp_folder):
     records = _history(spark)
     want = _rows(preset.gold_summary(preset.silver_orders(records)))
