@@ -21,9 +21,9 @@ from strata.llm.line_dedup import drop_common_lines
 from strata.llm.lm_scoring import score_texts
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_duplicate_classes, prob_min_hash
-from strata.llm.quality_ranking import rank_quality
+from strata.llm.quality_ranking import ACCEPT, UNIT, rank_quality, ranking_features, value_at
 from strata.llm.quality_rules import judge_quality
-from strata.llm.text_stats import repeated_words
+from strata.llm.text_stats import repeated_words, text_stats
 from strata.llm.toxicity import predict_toxicity
 
 SCHEMA = (
@@ -111,6 +111,39 @@ def test_ranking_separates_held_out_rows(spark):
     assert all(r.accepted == (r.doc_id % 4 != 0) for r in scored)
 
 
+def test_ranking_learns_from_all_pairs_of_labelled_rows(spark):
+    rng = random.Random(5)
+    rows, labels = [], []
+    for i in range(300):
+        better = i % 3 > 0
+        marks = [w + "$!A7"[rng.randrange(4)] * (rng.random() < (0.3 if better else 0.5)) for w in words(i, rng.randint(5, 90))]
+        rows.append((i, " ".join(marks), "en", "a"))
+        labels.append((i, int(better)))
+    docs = table(spark, rows)
+    features = text_stats(docs).select("doc_id", *ranking_features().values()).orderBy("doc_id").toPandas()
+    x = features.to_numpy(dtype=float)[:, 1:] / UNIT
+    better = np.array([label == 1 for _, label in labels])
+    gap = (x[better][:, None] - x[~better][None]).reshape(-1, x.shape[1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        lose = 1 / (1 + np.exp(gap @ weights))
+        curve = (gap * (lose * (1 - lose))[:, None]).T @ gap / len(gap) + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(curve, gap.T @ lose / len(gap) - 1e-3 * weights)
+    worth = x @ weights
+    cut = np.sort(worth)[99:101].mean()
+    want = 1 / (1 + np.exp(-(worth - cut) / worth.std() * 3) * (1 - ACCEPT) / ACCEPT)
+    scored = rank_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int")).orderBy("doc_id").collect()
+    assert np.abs(np.array([r.score for r in scored]) - want).max() < 1e-3
+
+
+def test_value_at_a_rank_is_exact(spark):
+    rng = random.Random(6)
+    values = [rng.choice([rng.random(), 1e9 * rng.random(), 0.5, -3.0]) for _ in range(500)]
+    column = spark.createDataFrame([(v,) for v in values], "v double")
+    for rank in (0, 123, 250, 499):
+        assert value_at(column, rank) == sorted(values)[rank]
+
+
 def test_toxicity_generalises_to_held_out_rows(spark):
     def text(i):
         return " ".join(words(i, 60) + (["idiot", "scum"] if i % 5 == 0 else []))
