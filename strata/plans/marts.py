@@ -13,6 +13,7 @@ from strata.operators.summary import SUMMARY_KEYS, TOTAL_COLUMNS, summary_from_t
 from strata.plans.jobs import GOLD_COUNTRY_COPY
 from strata.plans.orders import DEFAULT_RULES, OrderRules, completed_orders
 from strata.sources.layers import path_exists, read_layer, write_layer
+from strata.workspace import run_folder
 
 PRODUCT_MEMBER = ("product", "category")
 COUNTRY_MEMBER = ("country",)
@@ -47,9 +48,12 @@ def load_warehouse(silver: DataFrame, root: str) -> DataFrame:
 
     The facts hold keys instead of product, category and country and are
     replaced whole.  The dimensions only grow, so a key means the same
-    member after every load, and a repeated load changes nothing.
+    member after every load, and a repeated load changes nothing.  Silver is
+    computed once and stored, as both dimensions and the facts read it.
     """
-    facts = silver
+    staged = run_folder(silver.sparkSession, "warehouse-silver")
+    write_layer(silver, staged)
+    facts = silver = read_layer(silver.sparkSession, staged, silver.schema)
     for name, columns in (("product", PRODUCT_MEMBER), ("country", COUNTRY_MEMBER)):
         members = load_dimension(silver, f"{root}/dim_{name}", columns, f"{name}_key")
         members = members.select(f"{name}_key", *[F.col(c).alias(f"member_{c}") for c in columns])

@@ -1,6 +1,7 @@
 """Dashboard tables on small made-up orders with results worked out by hand, and their laws on the given tables."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -31,6 +32,13 @@ def test_members_keep_their_keys_from_load_to_load(spark, tmp_folder):
         assert rows_of(marts.read_warehouse(spark, tmp_folder).select(more.columns)) == rows_of(more)
 
 
+def test_warehouse_load_computes_silver_once(spark, tmp_folder):
+    # Products that are new in every computation would not be found among the members of another one.
+    new_name = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    orders = silver(spark, *[(i, "2024-01-06", {}) for i in range(20)]).withColumn("product", new_name())
+    assert marts.load_warehouse(orders, tmp_folder).count() == 20
+
+
 def test_warehouse_holds_all_priced_orders(spark, data_dir):
     for tables in ("sf0.001", "odd"):
         loaded = layer_queries.warehouse_load(spark, os.path.join(data_dir, tables))
