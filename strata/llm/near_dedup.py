@@ -29,6 +29,7 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 5
 SMALL_BUCKET = 12
+SKETCH_BYTES = 1 << 20  # signatures take twenty to thirty times the room of their texts
 # Whichever shingles recur, two texts of Jaccard similarity 0.8 agree in a register with a probability
 # of at least 0.775, so 24 bands of 5 miss fewer than one such pair in 2000.
 MAX_WEIGHT = 1.0625
@@ -105,7 +106,7 @@ def sketch_texts(df: DataFrame, key: str, text: str, words: int, bands: int, ban
         )
 
     schema = "key long, whole long, bands array<long>, shingles array<int>"
-    return per_text(df, key, text, sketch, schema)
+    return per_text(df, key, text, sketch, schema, SKETCH_BYTES)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

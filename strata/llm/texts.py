@@ -50,11 +50,12 @@ def per_text(
     text: str,
     function: Callable[[list, list[bytes]], pd.DataFrame],
     schema: str,
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``function(keys, texts)`` to runs of rows; a null text is passed as an empty one.
 
-    The texts arrive as UTF-8 bytes.  ``function`` sees a few megabytes at
-    a time, so the memory of a task does not depend on its partition.
+    The texts arrive as UTF-8 bytes.  ``function`` sees about ``size`` bytes
+    at a time, so the memory of a task does not depend on its partition.
     """
     source = df.select(
         F.col(key).cast("long").alias("key"),
@@ -63,7 +64,7 @@ def per_text(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for keys, texts in in_chunks(batch["key"].tolist(), batch["text"].tolist()):
+            for keys, texts in in_chunks(batch["key"].tolist(), batch["text"].tolist(), size):
                 yield function(keys, texts)
 
     return source.mapInPandas(run, schema)

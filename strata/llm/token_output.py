@@ -35,6 +35,13 @@ SHARDS = (
 )
 
 
+@cache
+def _loaded(definition: str) -> Tokenizer:
+    """One tokenizer per worker process, since building one takes a while."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already keep all cores busy
+    return Tokenizer.from_str(definition)
+
+
 class WordTokenizer:
     """Token ids of whole texts; words are tokenised once and remembered.
 
@@ -43,8 +50,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already keep all cores busy
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = _loaded(definition)
         self.folds_case = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.clear()
 
@@ -76,12 +82,6 @@ class WordTokenizer:
         return np.insert(ids, stops, end), np.diff(stops, prepend=0) + 1
 
 
-@cache
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that later tasks start with the words of earlier ones."""
-    return WordTokenizer(definition)
-
-
 def gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The runs values[start:end] one after another."""
     sizes = ends - starts
@@ -186,7 +186,7 @@ def write_tokens(
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = word_tokenizer(definition)
+        coder = WordTokenizer(definition)  # its words go with the task
         number = start = held = 0
         docs, parts, counts = [], [], []
 

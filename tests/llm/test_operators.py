@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import gc
 import math
 import random
 import zlib
@@ -272,6 +273,18 @@ def test_token_shards_give_back_the_tokenizers_ids(spark, tmp_folder):
         start += len(ids)
 
 
+def test_a_worker_keeps_no_words_after_writing_tokens(spark, tmp_folder):
+    docs = table(spark, [(i, " ".join(words(i, 50)), "en", "a") for i in range(40)])
+    token_output.write_tokens(docs, f"{tmp_folder}/shards", token_output.word_tokenizer_file())
+
+    def held(batches):
+        for batch in batches:
+            found = sum(type(thing).__name__ == "WordTokenizer" for thing in gc.get_objects())
+            yield batch.assign(id=found)
+
+    assert {row.id for row in spark.range(8, numPartitions=4).mapInPandas(held, "id long").collect()} == {0}
+
+
 def test_one_document_is_decoded_alone():
     ids = np.array([5, 6, 7, 5, 6, 7, 5, 6, 1] * 60 + [5, 5, 5, 5, 1] * 30, dtype=np.uint32)
     stops = np.flatnonzero(ids == 1) + 1
