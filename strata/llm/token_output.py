@@ -10,24 +10,56 @@ the rest of its shard.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from strata.llm.texts import in_chunks
 
 SHARD_TOKENS = 1 << 19
 SYMBOLS = 1 << 16  # ids and rules together, so that a symbol takes two bytes
 MIN_COUNT = 5  # a rule takes as much room as four symbols
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
+
+# How the usual word-level tokenizers fold and cut a text.
+NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {
+            "type": "Split",
+            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+            "behavior": "Removed",
+            "invert": True,
+        },
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+# The same cuts for plain words: printable ASCII and the accented letters of Latin-1.
+ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+PLAIN = re.compile(f"[!-~{ACCENTED}]+").fullmatch
+PIECES = re.compile(rf"\n|'s|'t|'re|'ve|'m|'ll|'d|[a-z{ACCENTED}]+|[0-9]|[^\na-z{ACCENTED}0-9]+").findall
 
 SHARDS = (
     "part int, shard int, part_start long, n_tokens long, docs array<long>, doc_tokens array<int>, "
@@ -42,44 +74,91 @@ def _loaded(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@cache
+def _cuts_like_pieces(definition: str) -> bool:
+    """Whether the tokenizer cuts plain words as ``PIECES`` does, before its model sees them."""
+    rules = json.loads(definition)
+    named = all(token["content"].startswith("<|") for token in rules.get("added_tokens") or [])
+    return named and rules.get("normalizer") == NORMALIZER and rules.get("pre_tokenizer") == PRE_TOKENIZER
+
+
 class WordTokenizer:
     """Token ids of whole texts; words are tokenised once and remembered.
 
     Only for tokenizers that drop white space, whose ids of a text are
-    those of its words one after another.
+    those of its words one after another.  If the tokenizer also cuts words
+    at punctuation in the usual way, its model gets each piece of a plain
+    word once; all other words take the tokenizer's whole way.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = _loaded(definition)
+        self.model = self.tokenizer.model
         self.folds_case = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
+        self.cuts = _cuts_like_pieces(definition)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        table = [chr(byte) for byte in range(256)]
+        for letter in ACCENTED:
+            for byte, character in zip(letter.encode(), as_bytes.pre_tokenize_str(letter)[0][0]):
+                table[byte] = character
+        self.characters = "".join(table)  # that stand for the bytes of plain words
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
+        self._remember(["", "\n"], np.zeros(0, dtype=np.uint32), np.zeros(2, dtype=np.int64))
+
+    def _remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        first = len(self.ends) - 1
+        self.known.update(zip(words, range(first, first + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _remember_coded(self, words: list[str], coded: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+        self._remember(words, np.fromiter(chain.from_iterable(coded), dtype=np.uint32, count=sizes.sum()), sizes)
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def _learn(self, words: list[str]) -> None:
+        letters, mixed, others = [], [], []
+        for word in words:
+            if not self.cuts or not PLAIN(word) or "<|" in word:
+                others.append(word)
+            elif word.isalpha():
+                letters.append(word)
+            else:
+                mixed.append(word)
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self._remember_coded(others, [word.ids for word in coded])
+        pieces = PIECES("\n".join([*mixed, ""]).lower())
+        letters += set(pieces).difference(self.known, letters)
+        spelled, _ = charmap_decode("\n".join(letters).lower().encode(), "strict", self.characters)
+        coded = map(self.model.tokenize, spelled.split("\n") if letters else [])
+        self._remember_coded(letters, [[token.id for token in tokens] for tokens in coded])
+        index = self._numbers(pieces)
+        starts, ends = self.ends[index], self.ends[index + 1]
+        stops = np.cumsum(ends - starts)[index == self.known["\n"]]
+        self._remember(mixed, gathered(self.ids, starts, ends), np.diff(stops, prepend=0))
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end`` after each text, and the number of ids of each text."""
         if len(self.known) > CACHED_WORDS:
             self.clear()
         # Lower case would hide the name of a special token, which begins with "<|".
-        words = [(t.lower() if self.folds_case and b"<|" not in t else t).split() for t in texts]
-        new = [word for word in set(chain.from_iterable(words)) if word not in self.known]
-        coded = self.tokenizer.encode_batch_fast(
-            [word.decode("utf-8", "replace") for word in new], add_special_tokens=False
-        )
-        coded = [word.ids for word in coded]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), dtype=np.uint32)])
-        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=counts.sum())
-        ids = gathered(self.ids, self.ends[index], self.ends[index + 1])
-        before = np.concatenate([[0], np.cumsum(self.ends[index + 1] - self.ends[index])])
-        stops = before[np.cumsum(counts)]
-        return np.insert(ids, stops, end), np.diff(stops, prepend=0) + 1
+        texts = [t.lower() if self.folds_case and b"<|" not in t else t for t in texts]
+        split = pc.ascii_split_whitespace(pa.array([t.decode("utf-8", "replace") for t in texts], pa.large_string()))
+        flat = split.flatten().dictionary_encode()
+        words = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in words if word not in self.known])
+        index = self._numbers(words)[flat.indices.to_numpy()]
+        starts, ends = self.ends[index], self.ends[index + 1]
+        before = np.concatenate([[0], np.cumsum(ends - starts)])
+        stops = before[split.offsets.to_numpy()[1:]]
+        return np.insert(gathered(self.ids, starts, ends), stops, end), np.diff(stops, prepend=0) + 1
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -107,21 +186,24 @@ def compress(
     sequence = ids.astype(np.uint32)
     tokens = np.ones(SYMBOLS, dtype=np.int64)
     rules = np.zeros((0, 2), dtype=np.uint32)
+    # Only a pair that was frequent or has a new symbol can be frequent in the next round.
+    live = np.ones(len(sequence), dtype=bool)
     while free := SYMBOLS - first_rule - len(rules):
-        pairs = (sequence[:-1] << np.uint32(16)) | sequence[1:]
-        inner = (sequence[:-1] != end) & (sequence[1:] != end)
-        found, counts = np.unique(pairs[inner], return_counts=True)
-        best = np.argsort(-counts, kind="stable")[: -(-free // 2)]
-        chosen = np.sort(found[best[counts[best] >= MIN_COUNT]])
+        spots = np.flatnonzero(live[:-1] & (sequence[:-1] != end) & (sequence[1:] != end))
+        pairs = (sequence[spots] << np.uint32(16)) | sequence[spots + 1]
+        found, counts = np.unique(pairs, return_counts=True)
+        found, counts = found[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
+        chosen = np.sort(found[np.argsort(-counts, kind="stable")[: -(-free // 2)]])
         if not len(chosen):
             break
         # A table of hashes leaves few pairs to look up.
         likely = np.zeros(1 << 20, dtype=bool)
-        likely[_slot(chosen)] = True
-        places = np.flatnonzero(inner & likely[_slot(pairs)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[places]
-        places, rule = places[hit], rule[hit]
+        likely[_slot(found)] = True
+        frequent = likely[_slot(pairs)]
+        spots, pairs = spots[frequent], pairs[frequent]
+        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        hit = chosen[rule] == pairs
+        places, rule = spots[hit], rule[hit]
         opens = np.diff(places, prepend=-2) > 1
         run = np.maximum.accumulate(np.where(opens, places, 0))
         apart = (places - run) % 2 == 0
@@ -133,8 +215,11 @@ def compress(
         sequence[places] = number + rule
         kept = np.ones(len(sequence), dtype=bool)
         kept[places + 1] = False
-        starts = np.concatenate([[0], np.cumsum(kept)])[starts]
-        sequence = sequence[kept]
+        before = np.concatenate([[0], np.cumsum(kept)])
+        starts, sequence = before[starts], sequence[kept]
+        live = np.zeros(len(sequence), dtype=bool)
+        live[before[spots[kept[spots]]]] = True
+        live[np.maximum(before[places] - 1, 0)] = True
     return sequence, rules, tokens[first_rule : first_rule + len(rules)], starts
 
 

@@ -273,6 +273,28 @@ def test_token_shards_give_back_the_tokenizers_ids(spark, tmp_folder):
         start += len(ids)
 
 
+def test_plain_words_go_to_the_model_in_pieces():
+    with open(token_output.word_tokenizer_file(), encoding="utf-8") as file:
+        coder = token_output.WordTokenizer(file.read())
+    whole = coder.tokenizer
+    given = []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            given.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    coder.tokenizer = Recorder()
+    rng = random.Random(5)
+    alphabet = "aZéÉßÿ'strevmlld09,.-<$~" * 3 + "×º²Σ中|\u0301\x01 \n"  # made-up words of letters and signs
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 80))) for _ in range(400)] + ["they'll, it's <b>99%</b>"]
+    for some in (texts[:150], texts[150:]):
+        ids, sizes = coder.encode([text.encode() for text in some], 1)
+        for text, own in zip(some, np.split(ids, np.cumsum(sizes)), strict=False):
+            assert own.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1], text
+    assert given and all("<|" in word or set(word) & set("×º²Σσ中\u0301\x01") for word in given)
+
+
 def test_a_worker_keeps_no_words_after_writing_tokens(spark, tmp_folder):
     docs = table(spark, [(i, " ".join(words(i, 50)), "en", "a") for i in range(40)])
     token_output.write_tokens(docs, f"{tmp_folder}/shards", token_output.word_tokenizer_file())
