@@ -33,7 +33,7 @@ from strata.llm.texts import in_chunks
 SHARD_TOKENS = 1 << 19
 SYMBOLS = 1 << 16  # ids and rules together, so that a symbol takes two bytes
 MIN_COUNT = 5  # a rule takes as much room as four symbols
-CACHED_WORDS = 400_000
+CACHED_PARTS = 400_000
 
 # How the usual word-level tokenizers fold and cut a text.
 NORMALIZER = {
@@ -58,7 +58,7 @@ PRE_TOKENIZER = {
 }
 # The same cuts for plain words: printable ASCII and the accented letters of Latin-1.
 ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
-PLAIN = re.compile(f"[!-~{ACCENTED}]+").fullmatch
+PLAIN = f"^[!-~{ACCENTED}]*$"
 PIECES = re.compile(rf"\n|'s|'t|'re|'ve|'m|'ll|'d|[a-z{ACCENTED}]+|[0-9]|[^\na-z{ACCENTED}0-9]+").findall
 
 SHARDS = (
@@ -83,12 +83,12 @@ def _cuts_like_pieces(definition: str) -> bool:
 
 
 class WordTokenizer:
-    """Token ids of whole texts; words are tokenised once and remembered.
+    """Token ids of whole texts; parts of words are tokenised once and remembered.
 
     Only for tokenizers that drop white space, whose ids of a text are
     those of its words one after another.  If the tokenizer also cuts words
-    at punctuation in the usual way, its model gets each piece of a plain
-    word once; all other words take the tokenizer's whole way.
+    at punctuation in the usual way, its model gets each piece of plain
+    words once; all other words take the tokenizer's whole way.
     """
 
     def __init__(self, definition: str):
@@ -105,60 +105,62 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = {"\n": 0}  # the mark before each word, without ids
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
-        self._remember(["", "\n"], np.zeros(0, dtype=np.uint32), np.zeros(2, dtype=np.int64))
+        self.ends = np.zeros(2, dtype=np.int64)
 
-    def _remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        first = len(self.ends) - 1
-        self.known.update(zip(words, range(first, first + len(words))))
+    def _remember(self, parts: list[str], coded: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+        ids = np.fromiter(chain.from_iterable(coded), dtype=np.uint32, count=sizes.sum())
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
-    def _remember_coded(self, words: list[str], coded: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-        self._remember(words, np.fromiter(chain.from_iterable(coded), dtype=np.uint32, count=sizes.sum()), sizes)
-
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
-
-    def _learn(self, words: list[str]) -> None:
-        letters, mixed, others = [], [], []
-        for word in words:
-            if not self.cuts or not PLAIN(word) or "<|" in word:
-                others.append(word)
-            elif word.isalpha():
-                letters.append(word)
-            else:
-                mixed.append(word)
-        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self._remember_coded(others, [word.ids for word in coded])
-        pieces = PIECES("\n".join([*mixed, ""]).lower())
-        letters += set(pieces).difference(self.known, letters)
-        spelled, _ = charmap_decode("\n".join(letters).lower().encode(), "strict", self.characters)
-        coded = map(self.model.tokenize, spelled.split("\n") if letters else [])
-        self._remember_coded(letters, [[token.id for token in tokens] for tokens in coded])
-        index = self._numbers(pieces)
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        spelled, _ = charmap_decode("\n".join(pieces).encode(), "strict", self.characters)
+        coded = map(self.model.tokenize, spelled.split("\n") if pieces else [])
+        self._remember(pieces, [[token.id for token in tokens] for tokens in coded])
+
+    def _learn_words(self, words: list[str]) -> None:
+        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self._remember(words, [word.ids for word in coded])
+
+    def _ids_of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where those of each word start and end."""
+        plain = pc.and_(pc.match_substring_regex(words, PLAIN), pc.invert(pc.match_substring(words, "<|")))
+        plain = plain.to_numpy(zero_copy_only=False) & self.cuts
+        spelled = words.to_numpy(zero_copy_only=False)
+        others = spelled[~plain].tolist()
+        pieces = PIECES("\n".join(["", *spelled[plain]]).lower())
+        parts = pa.array(chain(pieces, chain.from_iterable(("\n", word) for word in others)), pa.large_string())
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn_words([word for word in others if word not in self.known])
+        self._learn_pieces([piece for piece in distinct if piece not in self.known])
+        index = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        index = index[parts.indices.to_numpy()]
         starts, ends = self.ends[index], self.ends[index + 1]
-        stops = np.cumsum(ends - starts)[index == self.known["\n"]]
-        self._remember(mixed, gathered(self.ids, starts, ends), np.diff(stops, prepend=0))
+        before = np.concatenate([[0], np.cumsum(ends - starts)])
+        order = np.argsort(~plain, kind="stable")
+        marks = np.flatnonzero(index == 0)
+        bounds = np.zeros((2, len(words)), dtype=np.int64)
+        bounds[:, order] = before[marks], before[np.append(marks[1:], len(index))]
+        return gathered(self.ids, starts, ends), *bounds
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end`` after each text, and the number of ids of each text."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_PARTS:
             self.clear()
         # Lower case would hide the name of a special token, which begins with "<|".
         texts = [t.lower() if self.folds_case and b"<|" not in t else t for t in texts]
         split = pc.ascii_split_whitespace(pa.array([t.decode("utf-8", "replace") for t in texts], pa.large_string()))
         flat = split.flatten().dictionary_encode()
-        words = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in words if word not in self.known])
-        index = self._numbers(words)[flat.indices.to_numpy()]
-        starts, ends = self.ends[index], self.ends[index + 1]
+        ids, starts, ends = self._ids_of_words(flat.dictionary)
+        index = flat.indices.to_numpy()
+        starts, ends = starts[index], ends[index]
         before = np.concatenate([[0], np.cumsum(ends - starts)])
         stops = before[split.offsets.to_numpy()[1:]]
-        return np.insert(gathered(self.ids, starts, ends), stops, end), np.diff(stops, prepend=0) + 1
+        return np.insert(gathered(ids, starts, ends), stops, end), np.diff(stops, prepend=0) + 1
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -168,8 +170,12 @@ def gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return values[moved + np.arange(len(moved))]
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint32(2654435761)) >> np.uint32(12)
+def sorted_with(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays in the order of the keys, then of the values; all are unsigned 32-bit integers."""
+    both = np.empty((len(keys), 2), dtype="<u4")
+    both[:, 0], both[:, 1] = values, keys
+    both = np.sort(both.view("<u8")[:, 0]).view("<u4").reshape(-1, 2)
+    return both[:, 1], both[:, 0]
 
 
 def compress(
@@ -183,44 +189,48 @@ def compress(
     frequent or no symbol is free.  ``end`` is never part of a pair, so no
     rule reaches over the end of a document.
     """
-    sequence = ids.astype(np.uint32)
+    # Replaced symbols keep their place; each symbol knows the places of its neighbours.
+    sequence = np.append(ids, end).astype(np.uint32)
+    right = np.arange(1, len(sequence) + 1, dtype=np.uint32)
+    left = np.arange(len(sequence), dtype=np.uint32) - np.uint32(1)
+    kept = sequence != end
     tokens = np.ones(SYMBOLS, dtype=np.int64)
     rules = np.zeros((0, 2), dtype=np.uint32)
-    # Only a pair that was frequent or has a new symbol can be frequent in the next round.
-    live = np.ones(len(sequence), dtype=bool)
+    spots = np.flatnonzero(kept)
     while free := SYMBOLS - first_rule - len(rules):
-        spots = np.flatnonzero(live[:-1] & (sequence[:-1] != end) & (sequence[1:] != end))
-        pairs = (sequence[spots] << np.uint32(16)) | sequence[spots + 1]
-        found, counts = np.unique(pairs, return_counts=True)
-        found, counts = found[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
-        chosen = np.sort(found[np.argsort(-counts, kind="stable")[: -(-free // 2)]])
+        second = sequence[right[spots]]
+        spots, second = spots[second != end], second[second != end]
+        pairs, spots = sorted_with((sequence[spots] << np.uint32(16)) | second, spots)
+        opens = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+        counts = np.diff(opens, append=len(pairs))
+        opens, counts = opens[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
+        chosen = np.sort(np.argsort(-counts, kind="stable")[: -(-free // 2)])
         if not len(chosen):
             break
-        # A table of hashes leaves few pairs to look up.
-        likely = np.zeros(1 << 20, dtype=bool)
-        likely[_slot(found)] = True
-        frequent = likely[_slot(pairs)]
-        spots, pairs = spots[frequent], pairs[frequent]
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = chosen[rule] == pairs
-        places, rule = spots[hit], rule[hit]
-        opens = np.diff(places, prepend=-2) > 1
-        run = np.maximum.accumulate(np.where(opens, places, 0))
-        apart = (places - run) % 2 == 0
-        places, rule = places[apart], rule[apart]
         number = first_rule + len(rules)
-        new = np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1)
+        new = np.stack([pairs[opens[chosen]] >> np.uint32(16), pairs[opens[chosen]] & np.uint32(0xFFFF)], axis=1)
         tokens[number : number + len(new)] = tokens[new[:, 0]] + tokens[new[:, 1]]
         rules = np.concatenate([rules, new])
-        sequence[places] = number + rule
-        kept = np.ones(len(sequence), dtype=bool)
-        kept[places + 1] = False
-        before = np.concatenate([[0], np.cumsum(kept)])
-        starts, sequence = before[starts], sequence[kept]
+        places = gathered(spots, opens[chosen], opens[chosen] + counts[chosen])
+        places, rule = sorted_with(places, np.repeat(np.arange(number, number + len(new)), counts[chosen]))
+        # Of pairs that overlap, every second one stays as it is.
+        index = np.arange(len(places))
+        opening = np.append(True, right[places[:-1]] != places[1:])
+        apart = (index - np.maximum.accumulate(np.where(opening, index, 0))) % 2 == 0
+        places = places[apart]
+        gone = right[places]
+        sequence[places] = rule[apart]
+        kept[gone] = False
+        right[places] = right[gone]
+        left[right[gone]] = places
+        # Only a pair that was frequent or has a new symbol can be frequent in the next round.
         live = np.zeros(len(sequence), dtype=bool)
-        live[before[spots[kept[spots]]]] = True
-        live[np.maximum(before[places] - 1, 0)] = True
-    return sequence, rules, tokens[first_rule : first_rule + len(rules)], starts
+        live[gathered(spots, opens, opens + counts)] = True
+        live[left[places[places > 0]]] = True
+        spots = np.flatnonzero(live & kept)
+    kept = (kept | (sequence == end))[:-1]
+    before = np.concatenate([[0], np.cumsum(kept)])
+    return sequence[:-1][kept], rules, tokens[first_rule : first_rule + len(rules)], before[starts]
 
 
 def expansions(rules: np.ndarray, rule_tokens: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,10 +239,14 @@ def expansions(rules: np.ndarray, rule_tokens: np.ndarray, first_rule: int) -> t
     ends = np.concatenate([[0], np.cumsum(sizes)])
     flat = np.zeros(ends[-1], dtype=np.uint32)
     flat[:first_rule] = np.arange(first_rule)
-    for number, (left, right) in enumerate(rules.tolist(), first_rule):
-        middle = ends[number] + sizes[left]
-        flat[ends[number] : middle] = flat[ends[left] : ends[left + 1]]
-        flat[middle : ends[number + 1]] = flat[ends[right] : ends[right + 1]]
+    newest = np.maximum.accumulate(rules.max(axis=1, initial=0))
+    known = first_rule
+    while known < len(sizes):
+        # All next rules whose symbols are expanded already.
+        stop = first_rule + int(np.searchsorted(newest, known))
+        parts = rules[known - first_rule : stop - first_rule].ravel().astype(np.int64)
+        flat[ends[known] : ends[stop]] = gathered(flat, ends[parts], ends[parts + 1])
+        known = stop
     return flat, ends
 
 
@@ -248,6 +262,17 @@ def decode(shard: pd.Series, document: int | None = None) -> np.ndarray:
     return gathered(flat, ends[sequence], ends[sequence + 1])
 
 
+def in_shards(docs: list, ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Cut whole documents into runs of about equal size, of ``SHARD_TOKENS`` ids or somewhat more."""
+    stops = np.cumsum(sizes)
+    number = max(1, len(ids) // SHARD_TOKENS)
+    inner = np.searchsorted(stops, np.arange(1, number) * len(ids) // number) + 1
+    first = begin = 0
+    for last in np.unique([*inner, len(docs)]).tolist():
+        yield docs[first:last], ids[begin : stops[last - 1]], sizes[first:last]
+        first, begin = last, stops[last - 1]
+
+
 def write_tokens(
     df: DataFrame, path: str, tokenizer_file: str, end: int = 1, key: str = "doc_id", text: str = "text"
 ) -> None:
@@ -275,8 +300,7 @@ def write_tokens(
         number = start = held = 0
         docs, parts, counts = [], [], []
 
-        def shard() -> pd.DataFrame:
-            ids, sizes = np.concatenate(parts), np.concatenate(counts)
+        def shard(docs: list, ids: np.ndarray, sizes: np.ndarray) -> pd.DataFrame:
             sequence, rules, rule_tokens, places = compress(ids, np.cumsum(sizes) - sizes, end, first_rule)
             return pd.DataFrame(
                 {
@@ -296,18 +320,20 @@ def write_tokens(
 
         for batch in batches:
             keys = [None if pd.isna(k) else int(k) for k in batch["key"]]
-            for some, texts in in_chunks(keys, batch["text"].tolist(), 1 << 20):
+            for some, texts in in_chunks(keys, batch["text"].tolist()):
                 ids, sizes = coder.encode(texts, end)
                 docs += some
                 parts.append(ids)
                 counts.append(sizes)
                 held += len(ids)
                 if held >= SHARD_TOKENS:
-                    yield shard()
-                    number, start, held = number + 1, start + held, 0
+                    for few in in_shards(docs, np.concatenate(parts), np.concatenate(counts)):
+                        yield shard(*few)
+                        number, start = number + 1, start + len(few[1])
+                    held = 0
                     docs, parts, counts = [], [], []
         if docs:
-            yield shard()
+            yield shard(docs, np.concatenate(parts), np.concatenate(counts))
 
     ordered.mapInPandas(write, SHARDS).write.parquet(path)
 

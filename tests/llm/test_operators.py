@@ -295,6 +295,24 @@ def test_plain_words_go_to_the_model_in_pieces():
     assert given and all("<|" in word or set(word) & set("×º²Σσ中\u0301\x01") for word in given)
 
 
+def test_words_share_their_pieces():
+    with open(token_output.word_tokenizer_file(), encoding="utf-8") as file:
+        coder = token_output.WordTokenizer(file.read())
+    coder.encode([b"word word, (word)", b"Word. word,"], 1)
+    assert set(coder.known) == {"\n", "word", ",", "(", ")", "."}
+
+
+def test_shards_hold_whole_documents_in_order(monkeypatch):
+    monkeypatch.setattr(token_output, "SHARD_TOKENS", 50)
+    for sizes in ([3] * 100, [400, 1, 1], [1, 1, 400], [7], [1, 99, 1, 99, 1]):
+        docs, ids = list(range(len(sizes))), np.arange(sum(sizes))
+        cut = list(token_output.in_shards(docs, ids, np.array(sizes)))
+        assert sum((some for some, _, _ in cut), []) == docs
+        assert np.concatenate([own for _, own, _ in cut]).tolist() == ids.tolist()
+        assert all(len(own) == counts.sum() > 0 for _, own, counts in cut)
+        assert len(cut) == 6 or len(sizes) < 100
+
+
 def test_a_worker_keeps_no_words_after_writing_tokens(spark, tmp_folder):
     docs = table(spark, [(i, " ".join(words(i, 50)), "en", "a") for i in range(40)])
     token_output.write_tokens(docs, f"{tmp_folder}/shards", token_output.word_tokenizer_file())
